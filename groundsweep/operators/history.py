@@ -43,15 +43,23 @@ def create_history(spark: SparkSession, table: str, location: str) -> str:
 
     ``table`` may be qualified (``db.table``). Re-running is harmless, and a
     table re-created over an existing location picks its partitions up again.
+    The table overwrites partitions dynamically: an ``INSERT OVERWRITE``
+    replaces only the partitions its rows fall in.
     """
     _check_name(table)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_DDL}) USING parquet "
+        f"OPTIONS ('partitionOverwriteMode' = 'dynamic') "
         f"PARTITIONED BY (stream_id, batch_id) LOCATION {_sql_string(location)}"
     )
-    spark.catalog.recoverPartitions(table)
+    try:
+        spark.catalog.recoverPartitions(table)
+    except Exception as err:
+        # A new table over a folder nobody has written yet has nothing to recover.
+        if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+            raise
     return table
 
 
@@ -61,7 +69,7 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN {database}")
 
 
-def history_rows(detections: DataFrame) -> DataFrame:
+def history_rows(detections: DataFrame, *carry: str) -> DataFrame:
     """Detections in the stored layout: positions and sizes narrowed to 32-bit floats."""
     return detections.select(
         F.col("latitude").cast("float"),
@@ -72,6 +80,7 @@ def history_rows(detections: DataFrame) -> DataFrame:
         F.col("depth"),
         F.col("alarm_status").alias("alarm"),
         F.col("mine_status"),
+        *[F.col(c).cast("bigint") for c in carry],
     )
 
 
@@ -97,6 +106,44 @@ def append_history(detections: DataFrame, table: str, stream_id: str, batch_id:
         spark.catalog.dropTempView(view)
 
 
+def append_batches(detections: DataFrame, table: str, stream_id: str, batch: str = "batch_id") -> None:
+    """Store detections of many batches at once, replacing each ``(stream_id, batch)`` partition.
+
+    The set-based form of :func:`append_history`: one dynamic-partition
+    ``INSERT OVERWRITE`` replaces exactly the batches present in
+    ``detections`` and leaves every other partition untouched. Rows are
+    clustered by batch first, so each partition is written by one task.
+    """
+    _check_name(table)
+    if not _STREAM_ID.match(stream_id):
+        raise ValueError(f"stream id must be plain text: {stream_id!r}")
+    spark = detections.sparkSession
+    view = f"history_batches_{uuid.uuid4().hex}"
+    rows = history_rows(detections.withColumnRenamed(batch, "__batch"), "__batch")
+    rows.withColumnRenamed("__batch", "batch_id").repartition("batch_id").createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (stream_id = {_sql_string(stream_id)}, batch_id) "
+            f"SELECT * FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def import_history(history: DataFrame, table: str) -> None:
+    """Append stored history rows (all ten columns) to the table as they are, repeats kept."""
+    _check_name(table)
+    spark = history.sparkSession
+    view = f"history_import_{uuid.uuid4().hex}"
+    history.select(*DETECTION_COLUMNS, "stream_id", "batch_id").repartition(
+        "stream_id", "batch_id"
+    ).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT INTO {table} PARTITION (stream_id, batch_id) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def scan_history(spark: SparkSession, table: str) -> DataFrame:
     """All stored detections, eight columns, unordered; the current state of the files."""
     _check_name(table)
