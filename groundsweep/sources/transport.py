@@ -76,6 +76,15 @@ def reassemble_documents(records: DataFrame, strip: bool = False,
                          block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Rebuild JSON documents from line records, per partition in offset order.
 
+    See :func:`frame_documents`; this form leaves out its ``closed`` flag.
+    """
+    return frame_documents(records, strip, block_lines).drop("closed")
+
+
+def frame_documents(records: DataFrame, strip: bool = False,
+                    block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Documents from line records, with ``closed`` true when the last line trims to ``]``.
+
     NULL and blank lines are dropped. Within a topic partition a document
     starts at the first line, at a line that trims to ``[``, and at the line
     after one that trims to ``]``. Its id is therefore the greatest offset,
@@ -133,9 +142,10 @@ def reassemble_documents(records: DataFrame, strip: bool = False,
     )
     first = F.col("__lines")[0]
     last = F.element_at("__lines", -1)
+    closed = trim_whitespace(last["text"]) == "]"
     status = (
         F.when(trim_whitespace(first["text"]) != "[", F.lit(UNFRAMED))
-        .when(trim_whitespace(last["text"]) != "]", F.lit(TRUNCATED))
+        .when(~closed, F.lit(TRUNCATED))
         .otherwise(F.lit(OK))
     )
     return docs.select(
@@ -145,6 +155,7 @@ def reassemble_documents(records: DataFrame, strip: bool = False,
         F.size("__lines").cast("bigint").alias("n_lines"),
         F.array_join(F.transform("__lines", lambda x: x["text"]), "\n").alias("document"),
         status.alias("status"),
+        closed.alias("closed"),
     )
 
 
