@@ -278,6 +278,7 @@ def test_parse_line_runs_matches_brute_force(spark, medium_tables):
 
 # --------------------------------------------------------------------------- record parsing
 
+# Made-up records for the test, several deliberately damaged or mistyped.
 ODD_RECORDS = [
     '{"guid": "a", "payload": {"data": {"confidence": 4, "depth": 3, "metal": 1}}}',
     '[{"guid": "b"}, {"guid": "c", "payload": {"data": {"confidence": "n/a"}}}, 5, null]',
