@@ -1,0 +1,34 @@
+"""Connected components of a link table, by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from groundsweep.llm.storage import stored
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node of a link.
+
+    Each step hangs the neighbours of a node on the smallest of them, so long
+    chains shorten by half and nothing is gathered per component. Minima are
+    combined before the shuffle; the joins can be split where one node has most
+    links. Every step is a stored table, so a lost executor costs one step.
+    """
+    edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                   .where("u <> v").distinct(), "components")
+    state = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.explode(F.array(
+            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        edges = stored(small.select("e.*").where("u <> v").distinct(), "components")
+        reached = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if reached == state:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                edges.select("v", "v").distinct())
+        state = reached

@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from groundsweep.sources.tables import run_folder
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in a new shared folder and read it back.
+
+    What follows does not recompute ``df``, also when executors are lost. The
+    folder stays for whoever empties the checkpoint folder.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
