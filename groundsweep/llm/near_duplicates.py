@@ -184,10 +184,11 @@ def _open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: its id, ``text_key``, ``n_shingles``, ``home``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id reachable over links of similarity 0.75
-    or more; ``kept`` marks the document that has it.
+    ``home`` names the group of documents reachable over links of similarity
+    0.75 or more, and is null for a text without words. ``component_id`` is the
+    smallest id in it, and ``kept`` marks the document that has it.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = stored(sketches(docs.withColumn("text_key", F.xxhash64("text"))), "near_duplicates")
@@ -223,11 +224,25 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = stored(links.union(_confirmed(rest, whole)), "near_duplicates")
     groups = connected_components(links)
 
-    placed = found.select("doc_id", "n_shingles", "set_id").join(
+    placed = found.select("doc_id", "text_key", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("home"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("home"))
     lowest = placed.where("home IS NOT NULL").groupBy("home").agg(F.min("doc_id").alias("lowest"))
     return placed.join(lowest, "home", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "text_key", "n_shingles", "home",
         F.when(F.col("home").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group, that with the smallest id, unchanged; of its repeated rows one stays.
+
+    Documents without words are not near duplicates of anything and stay,
+    except repeated rows.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text)
+    first = groups.groupBy(F.coalesce("home", F.encode(F.concat_ws(":", "doc_id", "text_key"), "utf-8")).alias("group")).agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    keyed = docs.withColumn("text_key", F.xxhash64(text))
+    same = keyed[doc_id].eqNullSafe(first["doc_id"]) & (keyed["text_key"] == first["text_key"])
+    return keyed.join(first, same, "left_semi").dropDuplicates([doc_id, "text_key"]).drop("text_key")

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundsweep.llm import decontamination, language_id, near_duplicates, quality_rules
+from groundsweep.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    token_files,
+    toxicity,
+)
 from groundsweep.llm.storage import stored
+from groundsweep.llm.tokens import default_tokenizer
 from groundsweep.sources.tables import read_table
 
 
@@ -41,3 +52,52 @@ def near_duplicates_report(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = near_duplicates.near_duplicate_groups(read_table(spark, tables, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id", 5, 0))
+    labels = read_table(spark, tables, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
+    model = toxicity.LetterModel(toxicity.letter_counts(docs))
+    known = toxicity.learn_evidence(docs.where("NOT held_out").join(labels, "doc_id"), model)
+    scored = toxicity.with_toxicity(docs, model, known)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _joined_spans(spans: str, where: str = "true") -> Column:
+    """Spans as text, ``kind:start:end`` separated by commas."""
+    return F.expr(f"array_join(transform(filter({spans}, s -> {where}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+
+def _count(spans: str, kind: str, where: str = "true") -> Column:
+    return F.expr(f"CAST(size(filter({spans}, s -> s.kind = '{kind}' AND {where})) AS BIGINT)").alias(f"n_{kind}")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and spans of personal data in every document; the counts and the checksum cover plain findings."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs)
+    return found.select("doc_id", *[_count("spans", kind, "NOT s.disguised") for kind in personal_data.KINDS],
+                        F.sha2(_joined_spans("spans", "NOT s.disguised"), 256).alias("base_sha256"),
+                        _joined_spans("spans").alias("spans"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and spans of secrets in every document; the counts and the checksum cover known forms."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(docs, secret_scan.common_identifiers(docs))
+    return found.select("doc_id", *[_count("secrets", kind) for kind in secret_scan.KINDS],
+                        F.sha2(_joined_spans("secrets", "s.kind <> 'novel'"), 256).alias("base_sha256"),
+                        _joined_spans("secrets").alias("spans"))
+
+
+def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and report on each document as read back from them."""
+    manifest = token_files.write_token_files(read_table(spark, tables, "documents"), default_tokenizer())
+    return token_files.read_token_files(manifest).select(
+        "doc_id", "start", F.expr("CAST(octet_length(ids) / 4 AS BIGINT)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences."""
+    return packing.packed(packing.token_pieces(read_table(spark, tables, "documents"), default_tokenizer()))

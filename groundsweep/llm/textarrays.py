@@ -88,7 +88,8 @@ def _running_hash(data: np.ndarray, fold_case: bool) -> np.ndarray:
     return sums
 
 
-def _span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to each end, given their prefix hashes."""
     return mix((sums[end] - sums[start]) * _inverses[start] + (end - start).astype(np.uint64))
 
 
@@ -102,7 +103,7 @@ def words(part: Slice, fold_case: bool = False, sums: np.ndarray | None = None)
     after[:-1] |= ~inside[1:]
     start, end = np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
     sums = _running_hash(part.data, fold_case) if sums is None else sums
-    return Words(start, end, _span_hash(sums, start, end), np.searchsorted(start, part.offsets))
+    return Words(start, end, span_hash(sums, start, end), np.searchsorted(start, part.offsets))
 
 
 def owners(first: np.ndarray) -> np.ndarray:
@@ -159,7 +160,7 @@ def line_hashes(part: Slice, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     end = np.maximum(start, end - fed[np.maximum(end - 1, 0)] * (end > start))
     solid = np.zeros(len(part.data) + 1, np.int64)
     np.cumsum(~SPACE[part.data], out=solid[1:])
-    return _span_hash(sums, start, end), (solid[end] > solid[start]) & ~(last & (end == start)), text
+    return span_hash(sums, start, end), (solid[end] > solid[start]) & ~(last & (end == start)), text
 
 
 def running_hash(part: Slice) -> np.ndarray:
