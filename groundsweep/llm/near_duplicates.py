@@ -7,11 +7,12 @@ bit planes. Two sets agree by chance in ``2**-BITS`` of the kept values; the
 similarity estimated from the count of differing bits corrects for that.
 
 Documents with the same set share one entry from then on, so thousands of
-copies cost as much as one. Links are sought in three steps, each leaving fewer
-open pairs: every set against the most similar first member of its buckets;
-then against its most similar partner in each other component; then all pairs
-in a bucket that are still in different components. No candidate is given up,
-and pairs within a component need no test.
+copies cost as much as one. Links are sought in two steps. Each set is first
+compared with the most similar of its buckets' first members, which joins most
+copies. Where a bucket still holds several components, each set outside the
+largest is compared with all members of the others, in blocks, until one is
+similar enough. No candidate is given up, pairs within a component need no
+test, and the pairs of a large group are never written out.
 
 With 32 bands of 4, a pair of similarity 0.75 shares no bucket in 5 of a
 million cases. Texts of fewer than five words are one shingle; null and empty
@@ -23,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ BAND_ROWS = 4
 BITS = 2
 #: Estimates this far below the limit are beyond four standard deviations of their error.
 LEAST_ESTIMATE = 0.56
+#: Sets compared at once with as many others.
+BLOCK = 256
 
 _RANDOM = np.random.default_rng(90_001)
 _FACTORS = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -164,23 +168,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.where(f"100 * both >= {SIMILAR_PERCENT} * (na + nb - both)").select("a", "b")
 
 
-def _open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket and may be similar, but are in different components: a, b, home_b, estimate.
+def _touched(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets (``a``) and other components (``home``) that share a bucket and may be similar.
 
-    One side of each pair is outside the bucket's largest component, so a
-    bucket filled by one component costs nothing.
+    Only sets outside the largest component of a bucket are looked at, so a
+    bucket filled by one component costs nothing. A component counts once in a
+    bucket however many members it has there; one with a single member there
+    must also look similar.
     """
-    placed = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "home", F.coalesce("component", "set_id")).drop("component")
-    counted = placed.groupBy("band", "home").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counted.groupBy("band").agg(F.max_by("home", F.struct("n", "home")).alias("main"),
-                                        F.count(F.lit(1)).alias("homes")).where("homes > 1").drop("homes")
-    mixed = stored(placed.join(mixed, "band"), "near_duplicates")
-    a, b = mixed.where("home <> main").alias("a"), mixed.alias("b")
+    homes = placed.groupBy("band", "home").agg(
+        F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+        F.first("planes").alias("planes"))
+    mixed = homes.groupBy("band").agg(F.max_by("home", F.struct("n", "home")).alias("main"),
+                                      F.count(F.lit(1)).alias("homes")).where("homes > 1").drop("homes")
+    odd = placed.join(mixed, "band").where("home <> main").alias("a")
+    homes = homes.join(mixed.select("band"), "band", "left_semi").alias("b")
+    sizes = F.expr(f"100 * a.n_shingles >= {SIMILAR_PERCENT} * b.least AND 100 * b.most >= {SIMILAR_PERCENT} * a.n_shingles")
+    alike = F.expr("b.n > 1") | (estimated_similarity("a.planes", "b.planes") >= LEAST_ESTIMATE)
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.home") != F.col("b.home"))
-    return a.join(b, apart & _near("a", "b")).select(
-        F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), F.col("b.home").alias("home_b"),
-        estimated_similarity("a.planes", "b.planes").alias("estimate")).distinct()
+    return odd.join(homes, apart & sizes & alike).select(F.col("a.set_id").alias("a"), F.col("b.home").alias("home")).distinct()
+
+
+def _first_links(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """For each set asked about, the first member that is similar enough, by whole sets."""
+    if not len(asked) or not len(members):
+        return pd.DataFrame({"a": [], "b": []})
+    sizes = members["shingles"].map(len).to_numpy()
+    known, at = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    links = []
+    for name, shingles in zip(asked["a"], asked["shingles"]):
+        place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        present = np.zeros(len(known), np.int32)
+        present[place[known[place] == shingles]] = 1
+        both = np.add.reduceat(present[at], starts)
+        similar = 100 * both >= SIMILAR_PERCENT * (len(shingles) + sizes - both)
+        if similar.any():
+            links.append((name, members["set_id"].iloc[int(similar.argmax())]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _links_across(touched: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets and the components they touch: every set against all members, in blocks of about ``BLOCK``."""
+    placed = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "shingles", F.coalesce("component", "set_id").alias("home"))
+    blocks = (touched.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("rows"))
+              .join(placed.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("columns")), "home"))
+    asked = (touched.join(blocks, "home").withColumn("row", F.pmod(F.xxhash64("a"), "rows"))
+             .withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
+             .join(sets.withColumnRenamed("set_id", "a"), "a").select("home", "row", "column", "a", "shingles"))
+    members = (placed.join(blocks, "home").withColumn("column", F.pmod(F.xxhash64("set_id"), "columns"))
+               .withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
+               .select("home", "row", "column", "set_id", "shingles"))
+    key = ["home", "row", "column"]
+    return asked.groupBy(*key).cogroup(members.groupBy(*key)).applyInPandas(_first_links, "a binary, b binary")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,13 +258,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = connected_components(links)
 
     members = in_bands.select("set_id", "band").join(light, "set_id")
-    nearest = _open_pairs(members, groups).groupBy("a", "home_b").agg(
-        F.max_by("b", F.struct("estimate", "b")).alias("b")).select("a", "b")
-    links = stored(links.union(_confirmed(nearest, whole)), "near_duplicates")
-    groups = connected_components(links)
-
-    rest = _open_pairs(members, groups).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(links.union(_confirmed(rest, whole)), "near_duplicates")
+    touched = stored(_touched(members, groups), "near_duplicates")
+    links = stored(links.union(_links_across(touched, groups, whole)), "near_duplicates")
     groups = connected_components(links)
 
     placed = found.select("doc_id", "text_key", "n_shingles", "set_id").join(
