@@ -16,19 +16,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     combined before the shuffle; the joins can be split where one node has most
     links. Every step is a stored table, so a lost executor costs one step.
     """
-    edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-                   .where("u <> v").distinct(), "components")
-    state = None
+    edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v"), "components")
     while True:
         both = edges.union(edges.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        # Larger neighbours move to the smallest node around, then smaller ones join them there.
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = stored(large.distinct(), "components")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").select(F.explode(F.array(
-            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = stored(small.select("e.*").where("u <> v").distinct(), "components")
-        reached = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if reached == state:
+        small = large.join(lowest, "u").selectExpr("inline(array(struct(u, m AS v), struct(v AS u, m AS v)))")
+        edges = stored(small.where("u <> v").distinct(), "components")
+        # Done when every node hangs on one root that hangs on none.
+        unsettled = edges.select("u").union(edges.select(F.col("v").alias("u")).distinct()).groupBy("u").count().where("count > 1")
+        if unsettled.isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
-        state = reached

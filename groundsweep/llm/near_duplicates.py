@@ -160,8 +160,8 @@ def _near(a: str, b: str) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = pairs.join(left, "a").join(right, "b").select(
         "a", "b", F.size("of_a").alias("na"), F.size("of_b").alias("nb"),
         F.size(F.array_intersect("of_a", "of_b")).alias("both"))
@@ -176,8 +176,8 @@ def _touched(members: DataFrame, groups: DataFrame) -> DataFrame:
     bucket however many members it has there; one with a single member there
     must also look similar.
     """
-    placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "home", F.coalesce("component", "set_id")).drop("component")
+    placed = members.join(groups, "node", "left").withColumn(
+        "home", F.coalesce("component", "node")).drop("component")
     homes = placed.groupBy("band", "home").agg(
         F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
         F.first("planes").alias("planes"))
@@ -188,7 +188,7 @@ def _touched(members: DataFrame, groups: DataFrame) -> DataFrame:
     sizes = F.expr(f"100 * a.n_shingles >= {SIMILAR_PERCENT} * b.least AND 100 * b.most >= {SIMILAR_PERCENT} * a.n_shingles")
     alike = F.expr("b.n > 1") | (estimated_similarity("a.planes", "b.planes") >= LEAST_ESTIMATE)
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.home") != F.col("b.home"))
-    return odd.join(homes, apart & sizes & alike).select(F.col("a.set_id").alias("a"), F.col("b.home").alias("home")).distinct()
+    return odd.join(homes, apart & sizes & alike).select(F.col("a.node").alias("a"), F.col("b.home").alias("home")).distinct()
 
 
 def _first_links(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -206,24 +206,24 @@ def _first_links(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         both = np.add.reduceat(present[at], starts)
         similar = 100 * both >= SIMILAR_PERCENT * (len(shingles) + sizes - both)
         if similar.any():
-            links.append((name, members["set_id"].iloc[int(similar.argmax())]))
+            links.append((name, members["node"].iloc[int(similar.argmax())]))
     return pd.DataFrame(links, columns=["a", "b"])
 
 
 def _links_across(touched: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between sets and the components they touch: every set against all members, in blocks of about ``BLOCK``."""
-    placed = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "shingles", F.coalesce("component", "set_id").alias("home"))
+    placed = sets.join(groups, "node", "left").select(
+        "node", "shingles", F.coalesce("component", "node").alias("home"))
     blocks = (touched.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("rows"))
               .join(placed.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("columns")), "home"))
     asked = (touched.join(blocks, "home").withColumn("row", F.pmod(F.xxhash64("a"), "rows"))
              .withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
-             .join(sets.withColumnRenamed("set_id", "a"), "a").select("home", "row", "column", "a", "shingles"))
-    members = (placed.join(blocks, "home").withColumn("column", F.pmod(F.xxhash64("set_id"), "columns"))
+             .join(sets.withColumnRenamed("node", "a"), "a").select("home", "row", "column", "a", "shingles"))
+    members = (placed.join(blocks, "home").withColumn("column", F.pmod(F.xxhash64("node"), "columns"))
                .withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
-               .select("home", "row", "column", "set_id", "shingles"))
+               .select("home", "row", "column", "node", "shingles"))
     key = ["home", "row", "column"]
-    return asked.groupBy(*key).cogroup(members.groupBy(*key)).applyInPandas(_first_links, "a binary, b binary")
+    return asked.groupBy(*key).cogroup(members.groupBy(*key)).applyInPandas(_first_links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,36 +235,37 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = stored(sketches(docs.withColumn("text_key", F.xxhash64("text"))), "near_duplicates")
-    sets = found.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    in_bands = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where(
+    sets = found.where("set_id IS NOT NULL").dropDuplicates(["set_id"]).withColumn("node", F.monotonically_increasing_id())
+    sets = stored(sets.select("node", "set_id", "text_key", "n_shingles", "bands", "planes"), "near_duplicates")
+
+    in_bands = sets.select("node", F.explode("bands").alias("band"))
+    shared = in_bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where(
         "lead <> last").drop("last")
     in_bands = stored(in_bands.join(shared, "band"), "near_duplicates")
-    busy = in_bands.select("set_id").distinct()
-    light = stored(sets.join(busy, "set_id", "left_semi").select("set_id", "text_key", "n_shingles", "planes"),
-                   "near_duplicates")
+    light = stored(sets.join(in_bands.select("node").distinct(), "node", "left_semi").drop("bands"), "near_duplicates")
     keys = light.select(F.col("text_key").alias("key")).hint("shuffle_hash")
     chosen = docs.join(keys, F.xxhash64("text") == F.col("key"), "left_semi")
-    whole = stored(_whole_sets(chosen).dropDuplicates(["set_id"]), "near_duplicates")
+    whole = stored(_whole_sets(chosen).join(light.select("node", "set_id"), "set_id").select("node", "shingles")
+                   .dropDuplicates(["node"]), "near_duplicates")
+    light = light.select("node", "n_shingles", "planes")
 
-    light = light.drop("text_key")
-    leads = in_bands.where("set_id <> lead").select("set_id", "lead").distinct()
+    leads = in_bands.where("node <> lead").select("node", "lead").distinct()
     a, b = light.alias("a"), light.alias("b")
-    first = (leads.join(a, leads.set_id == F.col("a.set_id")).join(b, leads.lead == F.col("b.set_id"))
+    first = (leads.join(a, leads.node == F.col("a.node")).join(b, leads.lead == F.col("b.node"))
              .where(_near("a", "b"))
-             .select(leads.set_id.alias("a"), "lead", estimated_similarity("a.planes", "b.planes").alias("estimate"))
+             .select(leads.node.alias("a"), "lead", estimated_similarity("a.planes", "b.planes").alias("estimate"))
              .groupBy("a").agg(F.max_by("lead", F.struct("estimate", "lead")).alias("b")))
     links = stored(_confirmed(first, whole), "near_duplicates")
     groups = connected_components(links)
 
-    members = in_bands.select("set_id", "band").join(light, "set_id")
+    members = in_bands.select("node", "band").join(light, "node")
     touched = stored(_touched(members, groups), "near_duplicates")
-    links = stored(links.union(_links_across(touched, groups, whole)), "near_duplicates")
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links_across(touched, groups, whole))
     groups = connected_components(links)
 
-    placed = found.select("doc_id", "text_key", "n_shingles", "set_id").join(
-        groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("home"))
+    named = sets.select("node", "set_id").join(groups, "node", "left").select(
+        "set_id", F.coalesce("component", "node").alias("home"))
+    placed = found.select("doc_id", "text_key", "n_shingles", "set_id").join(named, "set_id", "left").drop("set_id")
     lowest = placed.where("home IS NOT NULL").groupBy("home").agg(F.min("doc_id").alias("lowest"))
     return placed.join(lowest, "home", "left").select(
         "doc_id", "text_key", "n_shingles", "home",
@@ -279,7 +280,7 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     except repeated rows.
     """
     groups = near_duplicate_groups(docs, doc_id, text)
-    first = groups.groupBy(F.coalesce("home", F.encode(F.concat_ws(":", "doc_id", "text_key"), "utf-8")).alias("group")).agg(
+    first = groups.groupBy("home", F.when(F.col("home").isNull(), F.struct("doc_id", "text_key")).alias("alone")).agg(
         F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
     keyed = docs.withColumn("text_key", F.xxhash64(text))
     same = keyed[doc_id].eqNullSafe(first["doc_id"]) & (keyed["text_key"] == first["text_key"])
