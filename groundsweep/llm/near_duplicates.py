@@ -8,8 +8,8 @@ similarity estimated from the count of differing bits corrects for that.
 
 Documents with the same set share one entry from then on, so thousands of
 copies cost as much as one. Links are sought in two steps. Each set is first
-compared with the most similar of its buckets' first members, which joins most
-copies. Where a bucket still holds several components, each set outside the
+compared with the most similar of its buckets' leads (one a bucket, so 32 at
+most), which joins most copies. Where a bucket still holds several components, each set outside the
 largest is compared with all members of the others, in blocks, until one is
 similar enough. No candidate is given up, pairs within a component need no
 test, and the pairs of a large group are never written out.
@@ -42,6 +42,8 @@ BITS = 2
 LEAST_ESTIMATE = 0.56
 #: Sets compared at once with as many others.
 BLOCK = 256
+#: Leads that a set is compared with before it is compared with whole components.
+FIRST_LEADS = 3
 
 _RANDOM = np.random.default_rng(90_001)
 _FACTORS = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -239,8 +241,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = stored(sets.select("node", "set_id", "text_key", "n_shingles", "bands", "planes"), "near_duplicates")
 
     in_bands = sets.select("node", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where(
-        "lead <> last").drop("last")
+    # Each band orders its nodes in its own way, so a large group has many leads and not one.
+    turned = F.expr(f"node ^ (band & {2**62 - 1}L)")
+    shared = in_bands.groupBy("band").agg(F.min(turned).alias("lead"), F.max(turned).alias("last")).where(
+        "lead <> last").select("band", F.expr(f"lead ^ (band & {2**62 - 1}L)").alias("lead"))
     in_bands = stored(in_bands.join(shared, "band"), "near_duplicates")
     light = stored(sets.join(in_bands.select("node").distinct(), "node", "left_semi").drop("bands"), "near_duplicates")
     keys = light.select(F.col("text_key").alias("key")).hint("shuffle_hash")
@@ -254,7 +258,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = (leads.join(a, leads.node == F.col("a.node")).join(b, leads.lead == F.col("b.node"))
              .where(_near("a", "b"))
              .select(leads.node.alias("a"), "lead", estimated_similarity("a.planes", "b.planes").alias("estimate"))
-             .groupBy("a").agg(F.max_by("lead", F.struct("estimate", "lead")).alias("b")))
+             .groupBy("a").agg(F.sort_array(F.collect_list(F.struct("estimate", "lead")), asc=False).alias("best"))
+             .select("a", F.explode(F.slice("best.lead", 1, FIRST_LEADS)).alias("b")))
     links = stored(_confirmed(first, whole), "near_duplicates")
     groups = connected_components(links)
 
