@@ -140,6 +140,6 @@ def expected_bandwidth(soil_type: Column | str, soil_moisture: Column | str) ->
 def bandwidth_ok(gpr_bandwidth: Column | str, expected: Column) -> Column:
     """True when the reported bandwidth, spaces trimmed, is an integer equal to ``expected``."""
     text = F.trim(_col(gpr_bandwidth))
-    is_integer = text.rlike(r"^[+-]?[0-9]+$")
+    is_integer = text.rlike(r"^[+-]?[0-9]+\z")
     value = text.try_cast("bigint")
     return F.coalesce(is_integer & (value == expected.cast("bigint")), F.lit(False))

@@ -112,7 +112,7 @@ def append_batches(detections: DataFrame, table: str, stream_id: str, batch: str
     The set-based form of :func:`append_history`: one dynamic-partition
     ``INSERT OVERWRITE`` replaces exactly the batches present in
     ``detections`` and leaves every other partition untouched. Rows are
-    clustered by batch first, so each partition is written by one task.
+    clustered by batch first; a batch larger than a task's share is split.
     """
     _check_name(table)
     if not _STREAM_ID.match(stream_id):
@@ -120,7 +120,7 @@ def append_batches(detections: DataFrame, table: str, stream_id: str, batch: str
     spark = detections.sparkSession
     view = f"history_batches_{uuid.uuid4().hex}"
     rows = history_rows(detections.withColumnRenamed(batch, "__batch"), "__batch")
-    rows.withColumnRenamed("__batch", "batch_id").repartition("batch_id").createOrReplaceTempView(view)
+    rows.withColumnRenamed("__batch", "batch_id").hint("rebalance", "batch_id").createOrReplaceTempView(view)
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (stream_id = {_sql_string(stream_id)}, batch_id) "
@@ -135,9 +135,7 @@ def import_history(history: DataFrame, table: str) -> None:
     _check_name(table)
     spark = history.sparkSession
     view = f"history_import_{uuid.uuid4().hex}"
-    history.select(*DETECTION_COLUMNS, "stream_id", "batch_id").repartition(
-        "stream_id", "batch_id"
-    ).createOrReplaceTempView(view)
+    history.select(*DETECTION_COLUMNS, "stream_id", "batch_id").hint("rebalance", "stream_id", "batch_id").createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT INTO {table} PARTITION (stream_id, batch_id) SELECT * FROM {view}")
     finally:
@@ -172,11 +170,11 @@ def history_alarm_totals(history: DataFrame) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, table: str, new_location: str) -> str:
-    """Rewrite the table into ``new_location`` with one file per partition, then switch to it.
+    """Rewrite the table into ``new_location`` with few files per partition, then switch to it.
 
     Rows are shuffled by partition key so each ``(stream_id, batch_id)``
-    partition, which holds one micro-batch, is written by one task as one
-    file. The table is then re-registered over the new folder. The old
+    partition, which holds one micro-batch, is written as one file, or as
+    several where it is larger than a task's share. The table is then re-registered over the new folder. The old
     files are left in place for the operator's retention policy; readers
     that already planned against them are not disturbed.
     """
@@ -184,7 +182,7 @@ def compact_history(spark: SparkSession, table: str, new_location: str) -> str:
     spark.catalog.refreshTable(table)
     rows = spark.table(table)
     (
-        rows.repartition("stream_id", "batch_id")
+        rows.hint("rebalance", "stream_id", "batch_id")
         .write.mode("errorifexists")
         .partitionBy("stream_id", "batch_id")
         .parquet(new_location)

@@ -61,7 +61,7 @@ def domain_checks(bounds: dict | None = None) -> list[tuple[str, Column]]:
         lo, hi = b[name]
         return c(name).between(F.lit(lo), F.lit(hi))
 
-    digits = c("gpr_bandwidth").rlike("^[0-9]+$")
+    digits = c("gpr_bandwidth").rlike(r"^[0-9]+\z")
     bandwidth = c("gpr_bandwidth").try_cast("bigint")
     lo_bw, hi_bw = b["gpr_bandwidth"]
     checks = [

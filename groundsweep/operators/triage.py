@@ -73,8 +73,13 @@ def detections(flat: DataFrame, *carry: str) -> DataFrame:
 
 
 def sort_by_position(df: DataFrame) -> DataFrame:
-    """Order by latitude, then longitude, ascending with NULLs first."""
-    return df.orderBy(F.col("latitude").asc_nulls_first(), F.col("longitude").asc_nulls_first())
+    """Order by latitude, then longitude, ascending with NULLs first.
+
+    The other columns break ties, so rows at one position can be sorted by
+    several tasks.
+    """
+    position = ["latitude", "longitude"]
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in position + [c for c in df.columns if c not in position]])
 
 
 def detection_report(flat: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundsweep.operators import history, markers, summaries, triage
 from groundsweep.plans.common import flat_readings
-from groundsweep.schema import DETECTION_COLUMNS
+from groundsweep.schema import DETECTION_COLUMNS, HISTORY_SCHEMA
 from groundsweep.sources.tables import DETECTION_HISTORY, read_table, run_folder
 
 _DETECTIONS = ", ".join(DETECTION_COLUMNS)
@@ -76,7 +76,7 @@ def compact_history(spark: SparkSession, tables: str) -> DataFrame:
     table = _history_table(spark, f"{folder}/v0")
     history.import_history(_stored(spark, tables), table)
     history.compact_history(spark, table, f"{folder}/v1")
-    return spark.read.parquet(f"{folder}/v1").select(*DETECTION_COLUMNS, "stream_id", "batch_id")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/v1").select(*DETECTION_COLUMNS, "stream_id", "batch_id")
 
 
 COMPACT_HISTORY_SQL = f"SELECT {_DETECTIONS}, stream_id, batch_id FROM detection_history"
@@ -94,7 +94,7 @@ def append_history(spark: SparkSession, tables: str, stream_id: str = "live") ->
     batches = triage.detections(summaries.with_arrival_batch(flat_readings(spark, tables)), "batch_id")
     for _delivery in range(2):
         history.append_batches(batches, table, stream_id)
-    return spark.read.parquet(f"{folder}/history").select(*DETECTION_COLUMNS, "stream_id", "batch_id")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/history").select(*DETECTION_COLUMNS, "stream_id", "batch_id")
 
 
 def publish_marker_layer(spark: SparkSession, tables: str) -> DataFrame:

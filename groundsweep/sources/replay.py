@@ -57,10 +57,15 @@ def write_replay_feed(messages: DataFrame, path: str, topic: str = "probe-teleme
     """Write messages as transport-shaped Parquet records that a file stream can replay.
 
     Each write is a new folder of files; a stream over the parent folder
-    picks them up in order.
+    picks them up in order. Every task fills a topic partition of its own, so
+    offsets are unique and ascending without a sort.
     """
+    number = F.monotonically_increasing_id()
     messages.select(
         F.lit(topic).alias("topic"),
+        F.shiftright(number, 33).cast("int").alias("partition"),
+        number.bitwiseAND(F.lit(2**33 - 1)).alias("offset"),
         F.col("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
+        F.current_timestamp().alias("timestamp"),
     ).write.mode("errorifexists").parquet(path)

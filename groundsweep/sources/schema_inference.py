@@ -1,9 +1,8 @@
 """Infer the nested schema of the readings in record-framed messages.
 
-The inference itself is one distributed aggregate, ``schema_of_variant_agg``,
-over every JSON object that is a lone record value or an element of an array
-value; it merges per-row types with partial aggregation, so only one short
-type description reaches the driver. That description is then turned into
+Every JSON object that is a lone record value or an element of an array value
+gets a short description of its own types. The distinct descriptions, which are
+as many as there are shapes of messages, reach the driver and are merged into
 (path, data_type, nullable) rows with these rules: text and booleans are
 'string'; a path that is an object in some places and a scalar in others, or
 that is only ever null, is 'string'; a number written with a fraction or an
@@ -77,31 +76,40 @@ def _read_type(text: str, i: int) -> tuple[object, int]:
 
 
 def _data_type(t: str) -> str:
+    """The type of one value. A whole number of up to 64 bits is a BIGINT, so a short decimal was written with a fraction."""
     if t in ("BIGINT", "INT", "SMALLINT", "TINYINT"):
         return "bigint"
     if t in ("DOUBLE", "FLOAT"):
         return "double"
     if t.startswith("DECIMAL"):
-        scale = int(t[t.index(",") + 1:t.index(")")])
-        return "double" if scale > 0 else "bigint"
-    return "string"
+        precision, scale = t[t.index("(") + 1:t.index(")")].split(",")
+        return "double" if int(scale) > 0 or int(precision) < 19 else "bigint"
+    return "null" if t == "VOID" else "string"
 
 
-def leaf_types(description: str | None) -> list[tuple[str, str, bool]]:
-    """(path, data_type, nullable) for every leaf of a merged variant schema description."""
-    if not description:
-        return []
-    parsed, _ = _read_type(description, 0)
-    rows: list[tuple[str, str, bool]] = []
+def leaf_types(descriptions: list[str]) -> list[tuple[str, str, bool]]:
+    """(path, data_type, nullable) for every leaf, merged from the descriptions of single values."""
+    found: dict[str, set[str]] = {}
 
     def walk(node: object, prefix: str) -> None:
         if isinstance(node, dict):
+            if prefix:
+                found.setdefault(prefix, set()).add("object")
             for key, child in node.items():
                 walk(child, f"{prefix}.{key}" if prefix else key)
         elif prefix:
-            rows.append((prefix, _data_type(str(node)), True))
-
-    walk(parsed, "")
+            found.setdefault(prefix, set()).add(_data_type(str(node)))
+
+    for description in descriptions:
+        walk(_read_type(description, 0)[0], "")
+    mixed = {path for path, kinds in found.items() if "object" in kinds and kinds - {"object", "null"}}
+    rows = []
+    for path, kinds in found.items():
+        parents = {path[:i] for i, c in enumerate(path) if c == "."}
+        if parents & mixed or ("object" in kinds and path not in mixed):
+            continue
+        kinds = kinds - {"null"}
+        rows.append((path, "double" if kinds == {"bigint", "double"} else kinds.pop() if len(kinds) == 1 else "string", True))
     return sorted(rows)
 
 
@@ -114,5 +122,5 @@ def reading_objects(records: DataFrame) -> DataFrame:
 def infer_schema(records: DataFrame) -> DataFrame:
     """(path, data_type, nullable) of all readings in record-framed messages."""
     spark = records.sparkSession
-    merged = reading_objects(records).agg(F.schema_of_variant_agg("__e").alias("t")).first()
-    return spark.createDataFrame(leaf_types(merged["t"] if merged else None), INFERRED_SCHEMA)
+    kinds = reading_objects(records).select(F.schema_of_variant("__e").alias("t")).distinct()
+    return spark.createDataFrame(leaf_types([r["t"] for r in kinds.collect()]), INFERRED_SCHEMA)

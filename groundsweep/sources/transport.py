@@ -230,21 +230,28 @@ def _element_fields(e: Column) -> tuple[Column, list[Column]]:
     return accepted, cols
 
 
+#: Closes the wrapper around a document; no sender writes it.
+_END_MARKER = "end of document 7c1e9a54"
+
+
 def split_documents(docs: DataFrame, text: str, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Parse document text; return (elements, malformed documents).
 
-    A document must be exactly one JSON value: it is wrapped in ``[...]``
-    before parsing, so trailing text or a second value makes the wrapper
-    invalid or longer than one. An array gives one element per item, a lone
+    A document must be exactly one JSON value: it is parsed as the first item
+    of an array whose second and last item is an end marker. The parser stops
+    at the end of the first value it finds, so text that closes the array early
+    loses the marker, and a second value moves it. An array gives one element per item, a lone
     object one element at position 0; anything else is malformed.
     Elements are (key..., position, element VARIANT).
     """
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))),
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARKER}"]'))),
                                 "$", "array<variant>")
     parsed = docs.select(*key, F.col(text).alias("__raw"), wrapped.alias("__w"))
     doc = F.try_element_at("__w", F.lit(1))
+    end = F.try_variant_get(F.try_element_at("__w", F.lit(2)), "$", "string")
+    whole = (F.size("__w") == 2) & (end == _END_MARKER)
     as_array = F.try_variant_get(doc, "$", "array<variant>")
-    elements = F.when(F.size("__w") == 1, F.coalesce(
+    elements = F.when(whole, F.coalesce(
         as_array, F.when(_is_object_type(F.schema_of_variant(doc)), F.array(doc))))
     typed = parsed.select(*key, "__raw", elements.alias("__elements"))
     malformed = typed.where(F.col("__elements").isNull()).select(

@@ -6,7 +6,7 @@ console reports, running totals and the map-marker layer. Each output owns
 one ``(stream_id, batch_id)`` slice and replaces it, so a batch that is
 delivered again after a failure rewrites the same rows: history, totals and
 quarantine never count a batch twice. The checkpoint makes a restart resume
-at the next batch, and the stream id is kept beside the checkpoint, so a
+at the next batch, and the stream id is kept inside the checkpoint, so a
 fresh checkpoint gets a fresh id and never collides with old batches.
 
 Framing:
@@ -19,8 +19,10 @@ Framing:
   come out whole.
 
 Transport records are deduplicated on (topic, partition, offset) within a
-batch, and against a per-partition high-water mark of offsets already
-processed, which is one small row per topic partition.
+batch, and against the offsets of earlier batches. Those are stored by blocks
+of ``OFFSET_BLOCK``, and a batch reads only the blocks it touches, so records
+may arrive in any order. In ``lines`` framing a line that arrives after the
+lines around it were framed is quarantined as unframed.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ from groundsweep.operators.flatten import flatten_readings
 from groundsweep.schema import DETECTION_COLUMNS, TRANSPORT_SCHEMA
 from groundsweep.sources import transport
 
+OFFSET_BLOCK = 1_000_000
 FRAMINGS = ("readings", "record", "lines")
 
 
@@ -85,8 +88,8 @@ class TriageJob:
         return f"{self.path(name)}/stream_id={self.stream_id}/batch_id={int(batch_id)}"
 
     def _stream_id(self) -> str:
-        """The id kept beside the checkpoint; a new checkpoint gets a new id."""
-        marker = f"{self.checkpoint}_stream_id"
+        """The id kept inside the checkpoint; a new or emptied checkpoint gets a new id."""
+        marker = f"{self.checkpoint}/stream_id"
         found = _read_or_none(self.spark, marker)
         if found is not None:
             return found.first()["stream_id"]
@@ -110,37 +113,38 @@ class TriageJob:
 
     # ----------------------------------------------------------------- stages
 
-    def _new_records(self, records: DataFrame, marks: DataFrame | None) -> DataFrame:
-        """Records not seen before: beyond each partition's high-water mark, once per offset."""
+    def _seen_path(self) -> str:
+        return f"{self.path('offsets')}/stream_id={self.stream_id}"
+
+    def _new_records(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Records that no earlier batch has processed, once per offset."""
         fresh = transport.distinct_records(records.select(*TRANSPORT_SCHEMA.fieldNames()))
-        if marks is not None:
-            # One row per topic partition: a bounded broadcast.
-            fresh = fresh.join(F.broadcast(marks), ["topic", "partition"], "left").where(
-                F.col("high_water").isNull() | (F.col("offset") > F.col("high_water"))
-            ).drop("high_water")
-        return fresh
-
-    def _write_offsets(self, fresh: DataFrame, marks: DataFrame | None, batch_id: int) -> None:
-        new = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("high_water"))
-        if marks is not None:
-            new = new.unionByName(marks).groupBy("topic", "partition").agg(
-                F.max("high_water").alias("high_water"))
-        new.coalesce(1).write.mode("overwrite").parquet(self._slice("offsets", batch_id))
+        blocks = records.select(F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")).distinct().collect()
+        for row in blocks:
+            seen = _read_or_none(records.sparkSession, f"{self._seen_path()}/block={row['block']}")
+            if seen is not None:
+                seen = seen.where(F.col("batch_id") < batch_id).select(*transport.RECORD_KEY)
+                fresh = fresh.join(seen, transport.RECORD_KEY, "left_anti")
+        return fresh.select(*TRANSPORT_SCHEMA.fieldNames())
+
+    def _write_offsets(self, fresh: DataFrame, batch_id: int) -> None:
+        (fresh.select(*transport.RECORD_KEY, F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"),
+                      F.lit(int(batch_id)).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id")
+         .parquet(self._seen_path()))
 
     def _parse(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None, list]:
         """(flat readings, rejects, frames to release) of one micro-batch."""
         if self.framing == "readings":
             return flatten_readings(batch), None, []
         spark = batch.sparkSession
-        previous = self._previous_batch(spark, batch_id)
-        marks = self._slice_rows(spark, "offsets", previous)
-        fresh = self._new_records(batch, marks).persist()
+        fresh = self._new_records(batch, batch_id).persist()
         held = [fresh]
         if self.framing == "record":
             nested, rejects = transport.parse_records(fresh)
         else:
             lines = fresh
-            carried = self._slice_rows(spark, "carry", previous)
+            carried = self._slice_rows(spark, "carry", self._previous_batch(spark, batch_id))
             if carried is not None:
                 lines = carried.select(*TRANSPORT_SCHEMA.fieldNames()).unionByName(fresh)
             docs = transport.frame_documents(lines, block_lines=self.block_lines).persist()
@@ -158,7 +162,7 @@ class TriageJob:
             tail.write.mode("overwrite").parquet(self._slice("carry", batch_id))
             complete = framed.where(~F.col("__open")).drop("__open", "closed")
             nested, rejects = transport.parse_line_documents(complete)
-        self._write_offsets(fresh, marks, batch_id)
+        self._write_offsets(fresh, batch_id)
         return flatten_readings(nested), rejects, held
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -188,13 +192,18 @@ class TriageJob:
 
     def _report(self, spark: SparkSession, flat: DataFrame, batch_id: int) -> None:
         print(f"========= batch {batch_id} of stream {self.stream_id} =========")
-        print("Current environmental factors")
+        flat.printSchema()
+        print("Ground conditions")
         summaries.environment_snapshot(flat).show()
-        print("False alarm objects")
+        print("Clutter in this batch")
         triage.false_alarm_report(flat).show()
-        print("Summary report")
+        stored = self.history()
+        print(f"Stored detections: {stored.count()}")
+        triage.sort_by_position(stored).show()
+        print("Totals so far")
+        totals = self.totals(spark).first()
         for label, column in SUMMARY_LABELS:
-            print(f"{label}: {self.totals(spark).first()[column]}")
+            print(f"{label}: {totals[column]}")
 
     # ----------------------------------------------------------------- outputs
 
