@@ -6,7 +6,7 @@ each look-alike character for the letter it imitates, one turns spelled digits
 into digits, "[at]" and "dot" into their signs and drops invisible characters.
 The second notes what it replaced, so each identifier found in the rewritten
 text is traced back to the characters it came from. Plain findings always
-stay; a disguised one is added where it overlaps none of them.
+stay; a disguised one is added unless a plain one covers it.
 
 Spans count characters (code points) from 0, end exclusive. Null and empty
 texts have none. Repeated rows get the same spans.
@@ -136,7 +136,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
         a, b = sources[first], sources[last]
         source = a[0] + (0 if a[2] else start - begins[first]), b[1] if b[2] else b[0] + end - begins[last]
-        if all(source[1] <= s or e <= source[0] for _, s, e, _ in plain):
+        if not any(s <= source[0] and source[1] <= e for _, s, e, _ in plain):
             found.append((kind, *source, True))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 

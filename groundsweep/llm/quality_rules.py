@@ -96,7 +96,7 @@ def adaptive_limits(measured: DataFrame, keys: tuple[str, str] = ("lang", "sourc
             F.expr(f"kll_merge_agg_double({name})").alias(name) for name in RATES])
 
     def limits(sketches: DataFrame, prefix: str) -> DataFrame:
-        quartile = "kll_sketch_get_quantile_double({0}, CAST({1} AS DOUBLE))"
+        quartile = "IF(coalesce(kll_sketch_get_n_double({0}), 0) > 0, kll_sketch_get_quantile_double({0}, CAST({1} AS DOUBLE)), NULL)"
         out = [F.col("docs").alias(f"{prefix}_docs")]
         for name, (_, least) in RATES.items():
             low, high = quartile.format(name, 0.25), quartile.format(name, 0.75)

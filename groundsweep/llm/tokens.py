@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-REMEMBERED_CHUNKS = 250_000
+REMEMBERED_CHUNKS = 450_000
 LONGEST_REMEMBERED = 48
 CHARS_AT_ONCE = 1_000_000
 

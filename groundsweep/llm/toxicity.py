@@ -116,22 +116,24 @@ def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     return counts.reshape((SYMBOLS,) * 3)
 
 
-def _traces(data: np.ndarray) -> np.ndarray:
+def _traces(part: ta.Slice) -> np.ndarray:
     """Bytes at which a disguise may be: a repeated letter, a sign in or at the edge of a word, or spaced letters."""
-    if len(data) < 5:
-        data = np.append(data, np.full(5 - len(data), 32, np.uint8))
-    letter, sign, folded = _LETTER[data], _SIGN[data], _FOLD[data]
+    data = np.append(part.data, np.full(5, 32, np.uint8))
+    letter, sign, folded, gap = _LETTER[data], _SIGN[data], _FOLD[data], _GAP[data]
     edge = ~(letter | sign | (data >= 128) | ((data >= 48) & (data <= 57)))
+    cut = np.zeros(len(data), bool)
+    cut[part.offsets] = True
+    before, after = cut.copy(), np.ones(len(data), bool)
+    before[1:] |= edge[:-1]
+    after[:-1] = edge[1:] | cut[1:]
     found = np.zeros(len(data), bool)
     found[:-2] |= letter[:-2] & (folded[:-2] == folded[1:-1]) & (folded[1:-1] == folded[2:])
     found[1:-1] |= letter[:-2] & sign[1:-1] & letter[2:]
-    found[1:-2] |= edge[:-3] & sign[1:-2] & letter[2:-1] & letter[3:]
-    found[2:-1] |= letter[:-3] & letter[1:-2] & sign[2:-1] & (data[2:-1] != 33) & (data[2:-1] != 124) & edge[3:]
-    alone, gap = letter | sign, _GAP[data]
-    alone[1:] &= edge[:-1]
-    alone[:-1] &= edge[1:]
+    found[:-2] |= before[:-2] & sign[:-2] & letter[1:-1] & letter[2:]
+    found[2:] |= letter[:-2] & letter[1:-1] & sign[2:] & (data[2:] != 33) & (data[2:] != 124) & after[2:]
+    alone = (letter | sign) & before & after
     found[:-4] |= alone[:-4] & gap[1:-3] & alone[2:-2] & gap[3:-1] & alone[4:]
-    return np.flatnonzero(found)
+    return np.flatnonzero(found[:len(part.data)])
 
 
 def restore(column: pa.Array, model: LetterModel) -> pa.Array:
@@ -139,8 +141,7 @@ def restore(column: pa.Array, model: LetterModel) -> pa.Array:
     column = pc.fill_null(column.cast(pa.large_string()), "")
     changed: dict[int, str] = {}
     for part in ta.slices(column):
-        at = _traces(part.data)
-        at = at[at < len(part.data)]
+        at = _traces(part)
         rows = np.searchsorted(part.offsets, at, "right") - 1
         for row in np.unique(rows):
             begin, end = int(part.offsets[row]), int(part.offsets[row + 1])
