@@ -41,9 +41,11 @@ NUMBERS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
 _NUMBER = "|".join(NUMBERS)
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT = rf"(?:{_OPEN}dot{_CLOSE}|\s+dot\s+)"
+#: A plain "at" counts as a sign only before an address that ends like this; "at the dot of" does not.
+ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl"
 DISGUISE = re.compile(rf"""
     (?P<nothing>[­​-‏⁠﻿])
-    |(?P<at>{_OPEN}at{_CLOSE}|\s+at\s+(?=[\w-]+{_DOT}[\w-]))
+    |(?P<at>{_OPEN}at{_CLOSE}|\s+at\s+(?=[\w-]+(?:{_DOT}[\w-]+)*{_DOT}(?:{ENDINGS})\b))
     |(?P<dot>{_DOT})
     |(?P<plus>\bplus\s+(?=(?:{_NUMBER}|[0-9])\b))
     |\b(?P<number>{_NUMBER})(?:[\s-]+(?=(?:{_NUMBER})\b)|\b)""", re.VERBOSE | re.IGNORECASE)
