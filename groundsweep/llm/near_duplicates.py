@@ -9,7 +9,8 @@ similarity estimated from the count of differing bits corrects for that.
 Documents with the same set share one entry from then on, so thousands of
 copies cost as much as one. Links are sought in two steps. Each set is first
 compared with the most similar of its buckets' leads (one a bucket, so 32 at
-most), which joins most copies. Where a bucket still holds several components, each set outside the
+most), which joins most copies; a set that stays alone is compared with all of
+its leads. Where a bucket still holds several components, each set outside the
 largest is compared with all members of the others, in blocks, until one is
 similar enough. No candidate is given up, pairs within a component need no
 test, and the pairs of a large group are never written out.
@@ -42,7 +43,7 @@ BITS = 2
 LEAST_ESTIMATE = 0.56
 #: Sets compared at once with as many others.
 BLOCK = 256
-#: Leads that a set is compared with before it is compared with whole components.
+#: Leads, the most similar first, that every set is compared with.
 FIRST_LEADS = 3
 
 _RANDOM = np.random.default_rng(90_001)
@@ -255,13 +256,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     leads = in_bands.where("node <> lead").select("node", "lead").distinct()
     a, b = light.alias("a"), light.alias("b")
-    first = (leads.join(a, leads.node == F.col("a.node")).join(b, leads.lead == F.col("b.node"))
-             .where(_near("a", "b"))
-             .select(leads.node.alias("a"), "lead", estimated_similarity("a.planes", "b.planes").alias("estimate"))
-             .groupBy("a").agg(F.sort_array(F.collect_list(F.struct("estimate", "lead")), asc=False).alias("best"))
-             .select("a", F.explode(F.slice("best.lead", 1, FIRST_LEADS)).alias("b")))
-    links = stored(_confirmed(first, whole), "near_duplicates")
-    groups = connected_components(links)
+    hopes = stored(leads.join(a, leads.node == F.col("a.node")).join(b, leads.lead == F.col("b.node"))
+                   .where(_near("a", "b"))
+                   .select(leads.node.alias("a"), F.col("lead").alias("b"),
+                           estimated_similarity("a.planes", "b.planes").alias("estimate")), "near_duplicates")
+    best = (hopes.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("estimate", "b")), asc=False).alias("best"))
+            .select("a", F.explode(F.slice("best.b", 1, FIRST_LEADS)).alias("b")))
+    groups = connected_components(_confirmed(best, whole))
+    alone = hopes.join(groups.select(F.col("node").alias("a")), "a", "left_anti").select("a", "b")
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                  .union(_confirmed(alone, whole)))
 
     members = in_bands.select("node", "band").join(light, "node")
     touched = stored(_touched(members, groups), "near_duplicates")
