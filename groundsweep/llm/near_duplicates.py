@@ -5,6 +5,9 @@ document: ``HASHES`` minima over the set, of which each band of ``BAND_ROWS``
 becomes a bucket key and only the lowest ``BITS`` bits are kept, packed into
 bit planes. Two sets agree by chance in ``2**-BITS`` of the kept values; the
 similarity estimated from the count of differing bits corrects for that.
+A second sketch holds the parity of the number of shingles in each of
+``PARITIES`` cells. Two of them differ in no more cells than their sets differ
+in shingles, so it rules out pairs just below the limit and never one above it.
 
 Documents with the same set share one entry from then on, so thousands of
 copies cost as much as one. Links are sought in two steps. Each set is first
@@ -39,6 +42,7 @@ SIMILAR_PERCENT = 75
 HASHES = 128
 BAND_ROWS = 4
 BITS = 2
+PARITIES = 1024
 #: Estimates this far below the limit are beyond four standard deviations of their error.
 LEAST_ESTIMATE = 0.56
 #: Sets compared at once with as many others.
@@ -50,7 +54,7 @@ _RANDOM = np.random.default_rng(90_001)
 _FACTORS = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
 
-SKETCH = "set_id binary, n_shingles long, bands array<long>, planes array<long>"
+SKETCH = "set_id binary, n_shingles long, bands array<long>, planes array<long>, parities array<long>"
 
 
 def shingle_sets(part: ta.Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +99,23 @@ def sketch(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return bands.view(np.int64), np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
 
 
+def parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Packed bits for each set: whether an odd number of its hashes, which ascend, lies in each equal range of values."""
+    cell = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes))) * PARITIES
+    cell += (hashes // np.uint64(2**64 // PARITIES)).astype(np.int64)
+    run = np.flatnonzero(np.diff(cell, prepend=-1))
+    odd = cell[run[np.diff(run, append=len(cell)) % 2 == 1]]
+    packed = np.zeros(len(starts) * PARITIES // 8, np.uint8)
+    np.add.at(packed, odd // 8, (1 << odd % 8).astype(np.uint8))
+    return packed.view(np.int64).reshape(len(starts), -1)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def _sketched(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    kinds = (pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+    kinds = (pa.binary(), *[pa.list_(pa.int64())] * 3)
     for part in ta.slices(batch.column("text")):
         hashes, first = shingle_sets(part)
         full = np.flatnonzero(np.diff(first))
@@ -110,15 +125,16 @@ def _sketched(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if len(full):
             places = pa.array(at, mask=at < 0)
             bands, planes = sketch(hashes, first[full])
-            made = [x.take(places) for x in (_set_ids(hashes, first[full]), _lists(bands), _lists(planes))]
+            made = [x.take(places) for x in (_set_ids(hashes, first[full]), _lists(bands), _lists(planes),
+                                             _lists(parities(hashes, first[full])))]
         rows = batch.slice(part.start, part.stop - part.start).drop_columns(["text"])
         sizes = pa.array(np.diff(first).astype(np.int64))
-        yield pa.RecordBatch.from_arrays([*rows.columns, made[0], sizes, made[1], made[2]],
-                                         [*rows.schema.names, "set_id", "n_shingles", "bands", "planes"])
+        yield pa.RecordBatch.from_arrays([*rows.columns, made[0], sizes, *made[1:]],
+                                         [*rows.schema.names, "set_id", "n_shingles", "bands", "planes", "parities"])
 
 
 def sketches(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the text column by ``set_id``, ``n_shingles``, ``bands`` and ``planes``; the rest of a row stays."""
+    """Replace the text column by ``set_id``, ``n_shingles`` and the sketches; the rest of a row stays."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,10 +171,17 @@ def estimated_similarity(a: str, b: str) -> Column:
     return F.expr(f"(1 - ({differ}) / {HASHES} - {chance}) / {1 - chance}")
 
 
+def _alike(a: str, b: str) -> Column:
+    """What two sketches, ``planes``, ``parities`` and ``n_shingles``, must show for their sets to be compared whole."""
+    differ = " + ".join(f"bit_count({a}.parities[{w}] ^ {b}.parities[{w}])" for w in range(PARITIES // 64))
+    close = F.expr(f"{100 + SIMILAR_PERCENT} * ({differ}) <= {100 - SIMILAR_PERCENT} * ({a}.n_shingles + {b}.n_shingles)")
+    return (estimated_similarity(f"{a}.planes", f"{b}.planes") >= LEAST_ESTIMATE) & close
+
+
 def _near(a: str, b: str) -> Column:
-    """What two sketches must show for their sets to be compared whole."""
+    """Whether two sets are of similar size and their sketches alike."""
     sizes = F.expr(f"100 * least({a}.n_shingles, {b}.n_shingles) >= {SIMILAR_PERCENT} * greatest({a}.n_shingles, {b}.n_shingles)")
-    return sizes & (estimated_similarity(f"{a}.planes", f"{b}.planes") >= LEAST_ESTIMATE)
+    return sizes & _alike(a, b)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,13 +206,13 @@ def _touched(members: DataFrame, groups: DataFrame) -> DataFrame:
         "home", F.coalesce("component", "node")).drop("component")
     homes = placed.groupBy("band", "home").agg(
         F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
-        F.first("planes").alias("planes"))
+        F.first(F.struct("n_shingles", "planes", "parities")).alias("one"))
     mixed = homes.groupBy("band").agg(F.max_by("home", F.struct("n", "home")).alias("main"),
                                       F.count(F.lit(1)).alias("homes")).where("homes > 1").drop("homes")
     odd = placed.join(mixed, "band").where("home <> main").alias("a")
     homes = homes.join(mixed.select("band"), "band", "left_semi").alias("b")
     sizes = F.expr(f"100 * a.n_shingles >= {SIMILAR_PERCENT} * b.least AND 100 * b.most >= {SIMILAR_PERCENT} * a.n_shingles")
-    alike = F.expr("b.n > 1") | (estimated_similarity("a.planes", "b.planes") >= LEAST_ESTIMATE)
+    alike = F.expr("b.n > 1") | _alike("a", "b.one")
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.home") != F.col("b.home"))
     return odd.join(homes, apart & sizes & alike).select(F.col("a.node").alias("a"), F.col("b.home").alias("home")).distinct()
 
@@ -239,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = stored(sketches(docs.withColumn("text_key", F.xxhash64("text"))), "near_duplicates")
     sets = found.where("set_id IS NOT NULL").dropDuplicates(["set_id"]).withColumn("node", F.monotonically_increasing_id())
-    sets = stored(sets.select("node", "set_id", "text_key", "n_shingles", "bands", "planes"), "near_duplicates")
+    sets = stored(sets.select("node", "set_id", "text_key", "n_shingles", "bands", "planes", "parities"), "near_duplicates")
 
     in_bands = sets.select("node", F.explode("bands").alias("band"))
     # Each band orders its nodes in its own way, so a large group has many leads and not one.
@@ -252,7 +275,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     chosen = docs.join(keys, F.xxhash64("text") == F.col("key"), "left_semi")
     whole = stored(_whole_sets(chosen).join(light.select("node", "set_id"), "set_id").select("node", "shingles")
                    .dropDuplicates(["node"]), "near_duplicates")
-    light = light.select("node", "n_shingles", "planes")
+    light = light.select("node", "n_shingles", "planes", "parities")
 
     leads = in_bands.where("node <> lead").select("node", "lead").distinct()
     a, b = light.alias("a"), light.alias("b")
