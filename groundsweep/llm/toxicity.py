@@ -4,7 +4,7 @@
 ("w0rd"), by spacing them out ("w o r d") and by repeating letters ("wooord").
 Every span that shows such a trace becomes a lattice: a sign may stand for each
 letter it resembles, a separator for nothing, a run of one letter for one or
-two. Viterbi decoding picks the path that a letter trigram model, counted over
+two; an exclamation mark or bar at the end may also stay what it is. Viterbi decoding picks the path that a letter trigram model, counted over
 the whole corpus, finds most likely. The decoded word takes the span's place.
 
 **Score.** Words and word beginnings of the restored text are evidence. A
@@ -54,6 +54,8 @@ _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
 _CODE[128:] = 27
 
 _SPACED = re.compile(rb"(?<![A-Za-z0-9\x80-\xff])[A-Za-z0134578@$!|+]([ .\-_*])(?:[A-Za-z0134578@$!|+]\1){2,}[A-Za-z0134578@$!|+](?![A-Za-z0-9\x80-\xff])")
+#: A character and its repetitions; the second group tells a mark that may just close the word or a table cell.
+_RUN = re.compile(r"(.)\1*((?<=[!|])(?![a-z0-9@$!|+]))?", re.DOTALL)
 _TOKEN = re.compile(rb"[A-Za-z0-9@$!|+\x80-\xff]+")
 
 
@@ -78,11 +80,15 @@ class LetterModel:
 
     def _likeliest(self, span: str) -> str:
         paths = {(0, 0): (0.0, "")}
-        for sign, run in [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", span.lower())]:
+        span = span.lower()
+        for sign, run, closing, last in [(m[1], len(m[0]), m[2] is not None, m.end() == len(span)) for m in _RUN.finditer(span)]:
             if sign in SEPARATORS:
                 continue
             letters = LOOKALIKES.get(sign, sign)
             options = [c * n for c in letters for n in ((1, 2) if run > 2 else (run,))]
+            if closing:
+                # Before a quotation mark or another script there is no word's end to weigh the letter against.
+                options = [*options, sign * run] if last else [sign * run]
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (weight, text) in paths.items():
                 for option in options:
@@ -117,20 +123,24 @@ def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def _traces(part: ta.Slice) -> np.ndarray:
-    """Bytes at which a disguise may be: a repeated letter, a sign in or at the edge of a word, or spaced letters."""
+    """Where a disguise may begin: words that mix letters with signs or repeat a letter, and spaced letters."""
     data = np.append(part.data, np.full(5, 32, np.uint8))
     letter, sign, folded, gap = _LETTER[data], _SIGN[data], _FOLD[data], _GAP[data]
-    edge = ~(letter | sign | (data >= 128) | ((data >= 48) & (data <= 57)))
+    inside = letter | sign | (data >= 128) | ((data >= 48) & (data <= 57))
     cut = np.zeros(len(data), bool)
     cut[part.offsets] = True
     before, after = cut.copy(), np.ones(len(data), bool)
-    before[1:] |= edge[:-1]
-    after[:-1] = edge[1:] | cut[1:]
+    before[1:] |= ~inside[:-1]
+    after[:-1] = ~inside[1:] | cut[1:]
+    start = np.flatnonzero(inside & before)
+    thrice = np.zeros(len(data), bool)
+    thrice[:-2] = letter[:-2] & (folded[:-2] == folded[1:-1]) & (folded[1:-1] == folded[2:])
+    mixed, repeats = np.zeros((2, len(start)), bool)
+    if len(start):
+        mixed = np.logical_or.reduceat(letter, start) & np.logical_or.reduceat(sign, start)
+        repeats = np.logical_or.reduceat(thrice, start)
     found = np.zeros(len(data), bool)
-    found[:-2] |= letter[:-2] & (folded[:-2] == folded[1:-1]) & (folded[1:-1] == folded[2:])
-    found[1:-1] |= letter[:-2] & sign[1:-1] & letter[2:]
-    found[:-2] |= before[:-2] & sign[:-2] & letter[1:-1] & letter[2:]
-    found[2:] |= letter[:-2] & letter[1:-1] & sign[2:] & (data[2:] != 33) & (data[2:] != 124) & after[2:]
+    found[start[mixed | repeats]] = True
     alone = (letter | sign) & before & after
     found[:-4] |= alone[:-4] & gap[1:-3] & alone[2:-2] & gap[3:-1] & alone[4:]
     return np.flatnonzero(found[:len(part.data)])
@@ -150,13 +160,10 @@ def restore(column: pa.Array, model: LetterModel) -> pa.Array:
             for place in (at[np.searchsorted(rows, row):np.searchsorted(rows, row, "right")] - begin).tolist():
                 if place < done:
                     continue
-                start = place
-                while start > done and place - start < LONGEST_SPAN and _TOKEN.match(raw, start - 1, start):
-                    start -= 1
-                span = _SPACED.match(raw, start) or _TOKEN.match(raw, start)
-                if span and 2 < span.end() - start <= LONGEST_SPAN:
+                span = _SPACED.match(raw, place) or _TOKEN.match(raw, place)
+                if span and 2 < span.end() - place <= LONGEST_SPAN:
                     word = model.decode(span[0].decode("utf-8", "replace"))
-                    pieces += [raw[done:start], word.encode()]
+                    pieces += [raw[done:place], word.encode()]
                     done = span.end()
                 elif span:
                     pieces.append(raw[done:span.end()])
