@@ -27,8 +27,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-SENSITIVE = re.compile(r"auth|bearer|credential|private|signing|session|webhook|salt|pwd|passphrase|(?<![a-z])(?:key|pass|pin)(?![a-z])", re.IGNORECASE)
+#: Even a well-known name takes 6 bytes, so from 8 characters on the compressed size can tell it from a secret.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{8,}")
+SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|auth|bearer|credential|private|signing|session|webhook|salt|pwd|passphrase"
+                       r"|(?<![a-z])(?:key|pass|pin)(?![a-z])", re.IGNORECASE)
+#: Names with digits that stand near sensitive words and are no secrets.
+ALGORITHMS = frozenset("""aes-128-cbc aes-128-gcm aes-256-cbc aes-256-gcm rsa-2048 rsa-4096 curve25519 secp256k1 secp256r1 argon2id
+    hmac-sha1 hmac-sha256 hmac-sha512 hmacsha256 hmacsha512 sha256sum sha512sum""".split())
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_])(?:[A-Za-z]+(?:_[A-Za-z]+)+|[a-z]+(?:[A-Z][a-z]+)+)(?![A-Za-z0-9_])")
 NEAR = 48
 AROUND = 400
@@ -78,7 +83,7 @@ def find_secrets(text: str | None, names: bytes = b"") -> list[tuple[str, int, i
     novel = []
     for match in CANDIDATE.finditer(text):
         word, (start, end) = match[0], match.span()
-        if (any(c.isdigit() for c in word) and any(c.isalpha() for c in word) and SENSITIVE.search(text, max(0, start - NEAR), start)
+        if (any(c.isalpha() for c in word) and word.lower() not in ALGORITHMS and SENSITIVE.search(text, max(0, start - NEAR), start)
                 and all(end <= s or e <= start for _, s, e in found)):
             around = text[max(0, start - AROUND):start] + " " + text[end:end + AROUND]
             if novelty(word, around, names) >= LEAST_NOVELTY:
