@@ -41,16 +41,34 @@ NUMBERS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
 _NUMBER = "|".join(NUMBERS)
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT = rf"(?:{_OPEN}dot{_CLOSE}|\s+dot\s+)"
-#: A plain "at" counts as a sign only before an address that ends like this; "at the dot of" does not.
-ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl"
+_POINT = rf"(?:{_DOT}|\.)"
+_HOST = rf"[\w-]+{_POINT}[\w-]"
+#: What follows a plain "at": a whole domain, but not a path, a port or the name in front of a later sign.
+HOST = re.compile(rf"(?>[\w-]+(?:{_POINT}[\w-]+)+)(?!@|/|:[0-9]|\s+at\s+{_HOST}|{_OPEN}at{_CLOSE})", re.IGNORECASE)
+POINT = re.compile(_POINT, re.IGNORECASE)
+LAST_WORD = re.compile(r"[\w.%+-]+\Z")
+#: Words that no domain begins with after "at", as in "at the dot of".
+NOT_HOSTS = frozenset("a all an any each every her his its my no one our some that the their these this those www your".split())
+#: Common words and kinds of file that are no top-level domains.
+NOT_ENDINGS = frozenset("""about above after and are before below but for from had has have if near not of on or over she that the then
+    there they this under was we were when where which while who with you
+    class cpp css csv dll exe gif htm html java jpg js json log pdf php png txt xml yaml yml""".split())
+#: Before "at" these lead to a place or a website, not from a name to its domain.
+NOT_NAMES = frozenset("""a about access aim aimed am and announced answers are arrive arrived article available back based be blog book bought
+    browse business buy call check click code company contact details discussed documentation documented download downloads email error
+    example explained files find forum found free go guide he help her here him home hosted i info information is it join learn listed live
+    located look looked looking looks mail me meet more news now office official on online or order out page pages photos points post
+    posted product project published read register registered released reported reviews run runs say see seen shop sign site sold source
+    start stay store story support talk tested that the them there these they this tickets today up updates us version video view visit was
+    we website were work worked working works write written you""".split())
 DISGUISE = re.compile(rf"""
     (?P<nothing>[­​-‏⁠﻿])
-    |(?P<at>{_OPEN}at{_CLOSE}|\s+at\s+(?=[\w-]+(?:{_DOT}[\w-]+)*{_DOT}(?:{ENDINGS})\b))
+    |(?P<at>{_OPEN}at{_CLOSE}|(?P<word>\s+at\s+(?={_HOST})))
     |(?P<dot>{_DOT})
     |(?P<plus>\bplus\s+(?=(?:{_NUMBER}|[0-9])\b))
     |\b(?P<number>{_NUMBER})(?:[\s-]+(?=(?:{_NUMBER})\b)|\b)""", re.VERBOSE | re.IGNORECASE)
 #: Without one of these there is nothing for the second transducer to do.
-HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\b(?:{_NUMBER})[\s-]+(?:{_NUMBER})\b|[­​-‏⁠﻿]", re.IGNORECASE)
+HINT = re.compile(rf"\bdot\b|\bat\s+[\w-]+\.[\w-]|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\b(?:{_NUMBER})[\s-]+(?:{_NUMBER})\b|[­​-‏⁠﻿]", re.IGNORECASE)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -99,6 +117,17 @@ def _imitated(text: str) -> str:
     return text.translate(forms).translate(IMITATIONS) if strange else text
 
 
+def _is_sign(text: str, start: int, end: int) -> bool:
+    """Whether the plain "at" between two places joins a name to its domain."""
+    name, host = LAST_WORD.search(text, max(0, start - 64), start), HOST.match(text, end)
+    if not name or not host or name[0].lower() in NOT_NAMES:
+        return False
+    first, *_, last = POINT.split(host[0])
+    # "at noon.It" is a sentence without a space after it.
+    return (first.lower() not in NOT_HOSTS and len(last) > 1 and last.isascii() and last.isalpha() and last.lower() not in NOT_ENDINGS
+            and not (last.istitle() and first.islower()))
+
+
 def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
     """The text without disguises, as pieces: where each begins in it, and its source span and whether it was replaced."""
     plain = _imitated(text)
@@ -113,6 +142,8 @@ def rewritten(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
             length += len(piece)
 
     for match in DISGUISE.finditer(plain) if HINT.search(plain) else ():
+        if match["word"] and not _is_sign(plain, *match.span()):
+            continue
         add(plain[done:match.start()], done, match.start(), False)
         kind = match.lastgroup
         sign = NUMBERS[match["number"].lower()] if kind == "number" else {"at": "@", "dot": ".", "plus": "+", "nothing": ""}[kind]
