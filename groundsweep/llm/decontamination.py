@@ -5,7 +5,9 @@ mask, so a passage with replaced words still shares seeds with its source. The
 seeds of the benchmark are joined with those of the documents; each hit fixes
 how the two texts line up, and all words of the item are then compared along
 that line. A document holds an item if at least half of the item's words
-agree in their places.
+agree in their places, or if ``PASSAGE_WORDS`` of any ``PASSAGE_SPAN``
+consecutive ones do: a long item also leaks by a part of it, and an inserted
+word leaves the parts before and after it on different lines.
 
 Only document seeds that a bitmap of the benchmark's seeds lets through are
 written out. The bitmap has ``BITMAP_BITS`` bits whatever the benchmark's size;
@@ -32,6 +34,8 @@ MASKS = ("11101011", "11011101", "10110111")
 PLACES = [[k for k, kept in enumerate(mask) if kept == "1"] for mask in MASKS]
 SPAN = len(MASKS[0])
 MIN_SHARE_PERCENT = 50
+PASSAGE_WORDS = 13
+PASSAGE_SPAN = 15
 BITMAP_BITS = 1 << 25
 SEED = "array<struct<seed: long, place: int>>"
 
@@ -94,7 +98,7 @@ def seed_bitmap(items: DataFrame) -> np.ndarray:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                       text: str = "text") -> DataFrame:
-    """One row per document and place in it that holds a benchmark item.
+    """One row per document and place in it that holds a benchmark item or a passage of one.
 
     Columns: ``doc_id``, ``item_id``, ``start_word`` (where the item's first
     word falls; negative if the document begins inside the item),
@@ -110,15 +114,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     lined_up = ours.join(theirs, "seed").select("row", "item", (F.col("place") - F.col("from")).alias("start_word")).distinct()
     pairs = (lined_up.join(found.select("row", "doc_id", "words"), "row")
              .join(items.select("item", "item_id", F.col("words").alias("item_list")), "item"))
-    agree = F.expr("""size(filter(sequence(0, size(item_list) - 1),
-        k -> try_element_at(words, IF(start_word + k >= 0, start_word + k + 1, size(words) + 1)) <=> item_list[k]))""")
-    return (pairs.select("doc_id", "item_id", "start_word", agree.alias("matched_words"),
-                         F.size("item_list").alias("item_words"))
-            .where(f"100 * matched_words >= {MIN_SHARE_PERCENT} * item_words"))
+    agree = F.expr("""filter(sequence(0, size(item_list) - 1),
+        k -> try_element_at(words, IF(start_word + k >= 0, start_word + k + 1, size(words) + 1)) <=> item_list[k])""")
+    # The places that agree are in order, so a passage is so many of them in a row that lie close together.
+    passage = F.expr(f"""size(filter(agree,
+        (k, i) -> i >= {PASSAGE_WORDS - 1} AND k - agree[i - {PASSAGE_WORDS - 1}] < {PASSAGE_SPAN})) > 0""")
+    lined = pairs.select("doc_id", "item_id", "start_word", agree.alias("agree"), F.size("item_list").alias("item_words"))
+    return (lined.select("doc_id", "item_id", "start_word", F.size("agree").alias("matched_words"), "item_words", passage.alias("passage"))
+            .where(f"passage OR 100 * matched_words >= {MIN_SHARE_PERCENT} * item_words").drop("passage"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
+    """The documents that hold no benchmark item or passage of one, unchanged."""
     keyed = docs.select(F.xxhash64(text).alias("leak"), F.col(text).alias("text"))
     leaks = benchmark_matches(keyed, benchmark, "leak").select(F.col("doc_id").alias("leak")).distinct()
     return docs.join(leaks, F.xxhash64(docs[text]) == leaks.leak, "left_anti")
