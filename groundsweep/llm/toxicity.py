@@ -3,7 +3,7 @@
 **Channel.** Writers hide words by swapping letters for look-alike signs
 ("w0rd"), by spacing them out ("w o r d") and by repeating letters ("wooord").
 Every span that shows such a trace becomes a lattice: a sign may stand for each
-letter it resembles, a separator for nothing, a run of one letter for one or
+letter it resembles, a separator for nothing or a word break, a run of one letter for one or
 two; an exclamation mark or bar at the end may also stay what it is. Viterbi decoding picks the path that a letter trigram model, counted over
 the whole corpus, finds most likely. The decoded word takes the span's place.
 
@@ -33,8 +33,8 @@ from groundsweep.llm import textarrays as ta
 #: What each sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
-LONGEST_SPAN = 40
 REMEMBERED_SPANS = 100_000
+REMEMBERED_LENGTH = 40
 PREFIXES = (4, 5, 6, 7)
 TRAINING_DOCS = 20_000
 LEAST_SHARE = 0.5
@@ -71,25 +71,34 @@ class LetterModel:
         self.decoded: dict[str, str] = {}
 
     def decode(self, span: str) -> str:
-        """The likeliest letters behind a span; recent answers are remembered."""
-        if span not in self.decoded:
-            if len(self.decoded) >= REMEMBERED_SPANS:
-                self.decoded.clear()
-            self.decoded[span] = self._likeliest(span)
-        return self.decoded[span]
-
-    def _likeliest(self, span: str) -> str:
-        paths = {(0, 0): (0.0, "")}
+        """The likeliest letters behind a span; recent answers to short ones are remembered.
+
+        Spaced letters may be one word or several: if they read best with breaks, the words follow the whole.
+        """
+        word = self.decoded.get(span)
+        if word is None:
+            word = self._likeliest(span)
+            if span[1] in SEPARATORS and (words := self._likeliest(span, breaks=True)) != word:
+                word = f"{word} {words}"
+            if len(span) <= REMEMBERED_LENGTH:
+                if len(self.decoded) >= REMEMBERED_SPANS:
+                    self.decoded.clear()
+                self.decoded[span] = word
+        return word
+
+    def _likeliest(self, span: str, breaks: bool = False) -> str:
+        # A path's text is a chain of its last piece and the chain before it, so long spans take linear time.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         span = span.lower()
         for sign, run, closing, last in [(m[1], len(m[0]), m[2] is not None, m.end() == len(span)) for m in _RUN.finditer(span)]:
-            if sign in SEPARATORS:
+            if sign in SEPARATORS and not breaks:
                 continue
             letters = LOOKALIKES.get(sign, sign)
-            options = [c * n for c in letters for n in ((1, 2) if run > 2 else (run,))]
+            options = ["", " "] if sign in SEPARATORS else [c * n for c in letters for n in ((1, 2) if run > 2 else (run,))]
             if closing:
                 # Before a quotation mark or another script there is no word's end to weigh the letter against.
                 options = [*options, sign * run] if last else [sign * run]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (weight, text) in paths.items():
                 for option in options:
                     p, q, total = a, b, weight
@@ -98,9 +107,13 @@ class LetterModel:
                         total += self.log[p][q][k]
                         p, q = q, k
                     if (p, q) not in after or after[p, q][0] < total:
-                        after[p, q] = total, text + option
+                        after[p, q] = total, (option, text)
             paths = after
-        return max((weight + self.log[a][b][0], text) for (a, b), (weight, text) in paths.items())[1]
+        text, pieces = max((weight + self.log[a][b][0], n, text) for n, ((a, b), (weight, text)) in enumerate(paths.items()))[2], []
+        while text:
+            piece, text = text
+            pieces.append(piece)
+        return "".join(reversed(pieces))
 
 
 def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -161,7 +174,7 @@ def restore(column: pa.Array, model: LetterModel) -> pa.Array:
                 if place < done:
                     continue
                 span = _SPACED.match(raw, place) or _TOKEN.match(raw, place)
-                if span and 2 < span.end() - place <= LONGEST_SPAN:
+                if span and span.end() - place > 2:
                     word = model.decode(span[0].decode("utf-8", "replace"))
                     pieces += [raw[done:place], word.encode()]
                     done = span.end()
