@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsweep.llm import decontamination, near_duplicates, packing, personal_data, quality_rules
-from groundsweep.llm.storage import stored
 from groundsweep.llm.tokens import default_tokenizer
-from groundsweep.sources.tables import read_table
+from groundsweep.sources.tables import read_table, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

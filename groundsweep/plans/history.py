@@ -6,10 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundsweep.operators import history, markers, summaries, triage
+from groundsweep.operators import history, markers, repair, retention, summaries, triage
 from groundsweep.plans.common import flat_readings
 from groundsweep.schema import DETECTION_COLUMNS, HISTORY_SCHEMA
-from groundsweep.sources.tables import DETECTION_HISTORY, read_table, run_folder
+from groundsweep.sources.tables import DETECTION_HISTORY, STORED_FILES, TABLE_LOCATIONS, read_table, run_folder
 
 _DETECTIONS = ", ".join(DETECTION_COLUMNS)
 _HISTORY_DATABASE = "triage"
@@ -109,3 +109,57 @@ PUBLISH_MARKER_LAYER_SQL = (
     "|| chr(10) || 'long:' || CAST(round(longitude, 6) AS VARCHAR) AS popup FROM detection_history "
     "WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
 )
+
+
+def repair_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored history with repeated writes undone and legacy values corrected, written as a table and read back."""
+    folder = run_folder(spark, "repair_history") + "/history"
+    table = _history_table(spark, folder)
+    history.import_history(repair.repaired(_stored(spark, tables)), table)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(folder).select(*DETECTION_COLUMNS, "stream_id", "batch_id")
+
+
+REPAIR_HISTORY_SQL = r"""
+WITH counts AS (SELECT *, count(*) AS copies FROM detection_history GROUP BY ALL),
+writes AS (
+  SELECT stream_id, batch_id, max(n) AS n FROM (
+    SELECT c.stream_id, c.batch_id, d.n FROM counts c, range(1, 50) d(n)
+    GROUP BY ALL HAVING bool_and(c.copies % d.n = 0)) GROUP BY ALL
+), kept AS (
+  SELECT c.*, unnest(range(copies // n)) FROM counts c JOIN writes w ON c.stream_id = w.stream_id AND c.batch_id = w.batch_id
+), corrected AS (
+  SELECT *, coalesce(CASE trim(lower(regexp_replace(alarm, '\s+', ' ', 'g')))
+      WHEN 'high alarm' THEN 'High Alarm' WHEN 'moderate alarm' THEN 'Moderate Alarm'
+      WHEN 'low alarm' THEN 'Low Alarm' WHEN 'insufficient data' THEN 'Insufficient Data' END, alarm) AS grade
+  FROM kept
+)
+SELECT latitude, longitude, height, length, type_of_material,
+  CASE WHEN regexp_full_match(depth, '-?[0-9]+([.][0-9]+)?')
+       THEN CASE WHEN CAST(depth AS DECIMAL(38, 10)) <= 3 THEN 'Surfaced' ELSE 'Buried' END ELSE depth END,
+  grade, CASE grade WHEN 'High Alarm' THEN 'ALERT:Start Detonation'
+    WHEN 'Moderate Alarm' THEN 'Start Detonation after High Alarm' ELSE 'More data needed' END, stream_id, batch_id
+FROM corrected
+"""
+
+
+def history_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Folders that no table points to any more, for an operator to remove; nothing is deleted here."""
+    return retention.unused_folders(read_table(spark, tables, TABLE_LOCATIONS), read_table(spark, tables, STORED_FILES))
+
+
+HISTORY_RETENTION_SQL = """
+WITH locations AS (SELECT DISTINCT table_name, set_at, rtrim(location, '/') AS folder FROM table_locations),
+spans AS (
+  SELECT table_name, set_at, folder, lead(set_at) OVER w AS next_at, lead(folder) OVER w AS next_folder
+  FROM locations WINDOW w AS (PARTITION BY table_name ORDER BY set_at)
+), current AS (SELECT DISTINCT folder FROM spans WHERE next_at IS NULL AND folder IS NOT NULL),
+released AS (
+  SELECT folder, max(next_at) AS released_at FROM spans
+  WHERE folder IS NOT NULL AND next_at IS NOT NULL AND folder IS DISTINCT FROM next_folder GROUP BY folder
+), unused AS (
+  SELECT * FROM released r WHERE NOT EXISTS (
+    SELECT 1 FROM current c WHERE c.folder = r.folder OR starts_with(c.folder, r.folder || '/') OR starts_with(r.folder, c.folder || '/'))
+)
+SELECT folder, timezone('UTC', released_at), CAST(count(*) AS BIGINT), CAST(sum(bytes) AS BIGINT), timezone('UTC', max(modified_at))
+FROM unused JOIN (SELECT DISTINCT * FROM stored_files) ON starts_with(path, folder || '/') GROUP BY folder, released_at
+"""

@@ -13,6 +13,8 @@ READINGS = "readings"
 SENSOR_LINES = "sensor_lines"
 SENSOR_MESSAGES = "sensor_messages"
 DETECTION_HISTORY = "detection_history"
+TABLE_LOCATIONS = "table_locations"
+STORED_FILES = "stored_files"
 
 DECLARED = {
     READINGS: LANDED_READING_SCHEMA,
@@ -55,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/groundsweep/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in a new shared folder and read it back.
+
+    What follows does not recompute ``df``, also when executors are lost. The
+    folder stays for whoever empties the checkpoint folder.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,9 +8,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from groundsweep.plans import history, quality, reports, streams, summaries, transport
+from groundsweep.plans import history, quality, reports, sites, streams, summaries, surveys, transport
 
-TABLES = ["readings", "sensor_lines", "sensor_messages", "detection_history"]
+TABLES = ["readings", "sensor_lines", "sensor_messages", "detection_history", "table_locations", "stored_files"]
 
 CASES = [
     ("flatten_readings", reports.flatten_readings, reports.FLATTEN_READINGS_SQL),
@@ -46,6 +46,12 @@ CASES = [
     ("history_batch_counts", history.history_batch_counts, history.HISTORY_BATCH_COUNTS_SQL),
     ("history_alarm_totals", history.history_alarm_totals, history.HISTORY_ALARM_TOTALS_SQL),
     ("publish_marker_layer", history.publish_marker_layer, history.PUBLISH_MARKER_LAYER_SQL),
+    ("repair_history", history.repair_history, history.REPAIR_HISTORY_SQL),
+    ("history_retention", history.history_retention, history.HISTORY_RETENTION_SQL),
+    ("detections_near", sites.detections_near, sites.DETECTIONS_NEAR_SQL),
+    ("hazard_sites", sites.hazard_sites, sites.HAZARD_SITES_SQL),
+    ("survey_passes", surveys.survey_passes, surveys.SURVEY_PASSES_SQL),
+    ("survey_coverage", surveys.survey_coverage, surveys.SURVEY_COVERAGE_SQL),
     ("detection_report_stream", streams.detection_report_stream, streams.DETECTION_REPORT_STREAM_SQL),
     ("running_totals", streams.running_totals, streams.RUNNING_TOTALS_SQL),
     ("running_totals_by_sensor", streams.running_totals_by_sensor, streams.RUNNING_TOTALS_BY_SENSOR_SQL),
@@ -87,6 +93,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "flatten_readings", "detection_report", "summary_by_environment", "summary_by_sensor",
     "cumulative_summary", "validate_readings", "violation_summary", "bandwidth_mismatch_summary",
     "reassemble_documents", "map_markers", "history_batch_counts", "history_alarm_totals",
+    "repair_history", "history_retention", "detections_near", "hazard_sites", "survey_passes", "survey_coverage",
 }]
 
 
