@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundsweep.plans.common import ACTION_SQL, ALARM_SQL, DEPTH_SQL, MATERIAL_SQL, TOTALS_SQL, with_flat
 from groundsweep.sources.tables import READINGS, SENSOR_LINES, SENSOR_MESSAGES, run_folder
 from groundsweep.streaming import reports
+from groundsweep.streaming.console import ConsoleReport
 from groundsweep.streaming.sources import readings_stream, transport_stream
 from groundsweep.streaming.triage import TriageJob
 
@@ -101,11 +102,20 @@ def stream_source(spark: SparkSession, tables: str) -> DataFrame:
 
 def _triage(spark: SparkSession, tables: str, job: str, framing: str, source) -> DataFrame:
     folder = run_folder(spark, job)
-    triage_job = TriageJob(spark, f"{folder}/checkpoint", f"{folder}/outputs", framing, console=False)
+    triage_job = TriageJob(spark, f"{folder}/checkpoint", f"{folder}/outputs", framing)
     _finish(triage_job.start(source, available_now=True))
     return triage_job.history()
 
 
+def batch_console_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The console report of every arrival batch, as it stands once all messages have streamed in."""
+    report = ConsoleReport(run_folder(spark, "batch_console_report"))
+    source = transport_stream(spark, tables, _glob(SENSOR_MESSAGES))
+    _finish(source.writeStream.foreachBatch(report.process_batch)
+            .option("checkpointLocation", f"{report.folder}/checkpoint").trigger(availableNow=True).start())
+    return report.reports(spark)
+
+
 def triage_readings_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Final detection history of the triage job run over landed readings as a stream."""
     source = readings_stream(spark, tables, _glob(READINGS))

@@ -1,30 +1,25 @@
 """Infer the nested schema of the readings in record-framed messages.
 
 Every JSON object that is a lone record value or an element of an array value
-gets a short description of its own types. The distinct descriptions, which are
-as many as there are shapes of messages, reach the driver and are merged into
-(path, data_type, nullable) rows with these rules: text and booleans are
-'string'; a path that is an object in some places and a scalar in others, or
-that is only ever null, is 'string'; a number written with a fraction or an
-exponent anywhere makes the path 'double'; whole numbers alone are
-'bigint'; arrays count as text; only leaves are listed.
+gets a short description of its own types. Each distinct description is turned
+into (path, kind) rows, and the kinds of a path are merged in Spark with these
+rules: text and booleans are 'string'; a path that is an object in some places
+and a scalar in others, or that is only ever null, is 'string'; a number
+written with a fraction or an exponent anywhere makes the path 'double'; whole
+numbers alone are 'bigint'; arrays count as text; only leaves are listed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from groundsweep.sources.transport import RECORD_KEY, record_documents, split_documents
 
-INFERRED_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("data_type", T.StringType(), False),
-        T.StructField("nullable", T.BooleanType(), False),
-    ]
-)
+OBJECT, NULL = "object", "null"
 
 
 def _read_type(text: str, i: int) -> tuple[object, int]:
@@ -87,40 +82,58 @@ def _data_type(t: str) -> str:
     return "null" if t == "VOID" else "string"
 
 
-def leaf_types(descriptions: list[str]) -> list[tuple[str, str, bool]]:
-    """(path, data_type, nullable) for every leaf, merged from the descriptions of single values."""
-    found: dict[str, set[str]] = {}
-
-    def walk(node: object, prefix: str) -> None:
-        if isinstance(node, dict):
-            if prefix:
-                found.setdefault(prefix, set()).add("object")
-            for key, child in node.items():
-                walk(child, f"{prefix}.{key}" if prefix else key)
-        elif prefix:
-            found.setdefault(prefix, set()).add(_data_type(str(node)))
-
-    for description in descriptions:
-        walk(_read_type(description, 0)[0], "")
-    mixed = {path for path, kinds in found.items() if "object" in kinds and kinds - {"object", "null"}}
-    rows = []
-    for path, kinds in found.items():
-        parents = {path[:i] for i, c in enumerate(path) if c == "."}
-        if parents & mixed or ("object" in kinds and path not in mixed):
-            continue
-        kinds = kinds - {"null"}
-        rows.append((path, "double" if kinds == {"bigint", "double"} else kinds.pop() if len(kinds) == 1 else "string", True))
-    return sorted(rows)
+def _kinds(description: str) -> set[tuple[str, str]]:
+    """(path, kind) of everything in one object; the object itself has the empty path."""
+    found = set()
+
+    def walk(node: object, path: str) -> None:
+        found.add((path, OBJECT if isinstance(node, dict) else _data_type(str(node))))
+        for key, child in node.items() if isinstance(node, dict) else ():
+            walk(child, f"{path}.{key}" if path else key)
+
+    walk(_read_type(description, 0)[0], "")
+    return found
+
+
+def kinds_of(objects: DataFrame, *keys: str) -> DataFrame:
+    """Distinct (``keys``, path, kind) of the parsed objects ``__e``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(k, *pair) for k, text in enumerate(batch.column("shape").to_pylist()) for pair in _kinds(text)]
+            rows, paths, kinds = (list(c) for c in zip(*found)) if found else ([], [], [])
+            of = batch.drop_columns(["shape"]).take(pa.array(rows, pa.int64())) if keys else None
+            yield pa.RecordBatch.from_arrays([*(of.columns if keys else []), pa.array(paths, pa.string()), pa.array(kinds, pa.string())],
+                                             [*keys, "path", "kind"])
+
+    # The digits of a decimal don't matter beyond the two cases told apart below.
+    shape = F.regexp_replace(F.schema_of_variant("__e"), r"DECIMAL\([0-9]+,[1-9][0-9]*\)", "DOUBLE")
+    shapes = objects.select(*keys, shape.alias("shape")).distinct()
+    given = "".join(f"`{k}` {shapes.schema[k].dataType.simpleString()}, " for k in keys)
+    return shapes.mapInArrow(run, f"{given}path string, kind string").distinct()
+
+
+def leaf_types(kinds: DataFrame, *keys: str) -> DataFrame:
+    """(``keys``, path, data_type, nullable) for every leaf, from (``keys``, path, kind) rows."""
+    paths = kinds.where("path <> ''").groupBy(*keys, "path").agg(F.collect_set("kind").alias("kinds"))
+    paths = paths.withColumn("kinds", F.array_remove("kinds", NULL))
+    mixed = paths.where(F.array_contains("kinds", OBJECT) & (F.size("kinds") > 1))
+    above = F.expr("transform(sequence(1, size(split(path, '[.]'))), n -> array_join(slice(split(path, '[.]'), 1, n), '.'))")
+    below_mixed = (paths.select(*keys, "path", F.explode(above).alias("above")).where("above <> path")
+                   .join(mixed.select(*keys, F.col("path").alias("above")), [*keys, "above"], "left_semi").select(*keys, "path"))
+    leaves = paths.where(~F.array_contains("kinds", OBJECT) | (F.size("kinds") > 1)).join(below_mixed, [*keys, "path"], "left_anti")
+    numbers = F.size(F.array_except("kinds", F.array(F.lit("bigint"), F.lit("double")))) == 0
+    data_type = (F.when((F.size("kinds") == 0) | ~numbers, "string")
+                 .when(F.array_contains("kinds", "double"), "double").otherwise("bigint"))
+    return leaves.select(*keys, "path", data_type.alias("data_type"), F.lit(True).alias("nullable"))
 
 
 def reading_objects(records: DataFrame) -> DataFrame:
     """Every JSON object that is a lone record value or an array element of a valid record."""
     items, _ = split_documents(record_documents(records), "text", RECORD_KEY)
-    return items.where(F.schema_of_variant("__e").startswith("OBJECT")).select("__e")
+    return items.where(F.schema_of_variant("__e").startswith("OBJECT"))
 
 
 def infer_schema(records: DataFrame) -> DataFrame:
     """(path, data_type, nullable) of all readings in record-framed messages."""
-    spark = records.sparkSession
-    kinds = reading_objects(records).select(F.schema_of_variant("__e").alias("t")).distinct()
-    return spark.createDataFrame(leaf_types([r["t"] for r in kinds.collect()]), INFERRED_SCHEMA)
+    return leaf_types(kinds_of(reading_objects(records)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from groundsweep.functions.text import is_blank, strip_all_whitespace, trim_whitespace, utf8_text
 
+PARTITION_KEY = ["topic", "partition"]
 RECORD_KEY = ["topic", "partition", "offset"]
 DOCUMENT_KEY = ["topic", "partition", "start_offset"]
 
@@ -76,86 +77,100 @@ def reassemble_documents(records: DataFrame, strip: bool = False,
                          block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Rebuild JSON documents from line records, per partition in offset order.
 
-    See :func:`frame_documents`; this form leaves out its ``closed`` flag.
+    NULL and blank lines are dropped. Within a topic partition a document
+    starts at the first line, at a line that trims to ``[``, and at the line
+    after one that trims to ``]``. Redelivered copies of a line are removed
+    inside their document. ``strip=True`` deletes all whitespace from every
+    line first.
     """
-    return frame_documents(records, strip, block_lines).drop("closed")
+    lines = _with_document(records, strip, block_lines).where("NOT blank")
+    docs = lines.groupBy(*PARTITION_KEY, "doc").agg(
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("offset", "text")))).alias("lines"))
+    return _as_documents(docs)
 
 
-def frame_documents(records: DataFrame, strip: bool = False,
-                    block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Documents from line records, with ``closed`` true when the last line trims to ``]``.
+def frame_pieces(records: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Documents as far as their lines are there: each unbroken run of offsets is a piece of its own.
 
-    NULL and blank lines are dropped. Within a topic partition a document
-    starts at the first line, at a line that trims to ``[``, and at the line
-    after one that trims to ``]``. Its id is therefore the greatest offset,
-    at or before the line, of an opening line, or strictly before it, of a
-    closing line: a running maximum.
-
-    The running maximum is computed as a two-level scan so that no Kafka
-    partition, however large, lands in one task: offsets are cut into blocks
-    of ``block_lines``; one aggregate gives each block its last opening and
-    closing offsets; a window over those few block rows gives each block its
-    carry from earlier blocks; a window partitioned by block finishes the
-    scan. Lines are then grouped by document, which is bounded by the size
-    of one producer run. Redelivered copies of a line are removed inside
-    their document.
-
-    ``strip=True`` deletes all whitespace from every line first.
+    A piece whose status is 'ok' is a whole document, whatever else is still
+    missing. The columns are those of documents, then ``first_record`` and
+    ``last_record``, the offsets it spans with the blank lines in it, and
+    ``records``, the lines themselves. Offsets must be distinct.
+    """
+    in_document = Window.partitionBy(*PARTITION_KEY, "doc").orderBy("offset")
+    lines = _with_document(records, False, block_lines).withColumn("run", F.col("offset") - F.row_number().over(in_document))
+    pieces = lines.groupBy(*PARTITION_KEY, "doc", "run").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "text", "blank"))).alias("records"))
+    pieces = pieces.withColumn("lines", F.filter("records", lambda line: ~line["blank"]))
+    return _as_documents(pieces, F.col("records")[0]["offset"].alias("first_record"),
+                         F.element_at("records", -1)["offset"].alias("last_record"), F.col("records"))
+
+
+def _with_document(records: DataFrame, strip: bool, block_lines: int) -> DataFrame:
+    """Line records with ``text``, ``blank`` and ``doc``, which is equal for the lines of a document.
+
+    ``doc`` is the greatest offset, at or before the line, of an opening line,
+    or strictly before it, of a closing line: a running maximum. It is computed
+    as a two-level scan so that no Kafka partition, however large, lands in one
+    task: offsets are cut into blocks of ``block_lines``; one aggregate gives
+    each block its last opening and closing offsets; a window over those few
+    block rows gives each block its carry from earlier blocks; a window
+    partitioned by block finishes the scan. Lines are then grouped by document,
+    which is bounded by the size of one producer run.
     """
     text = utf8_text("value")
     if strip:
         text = strip_all_whitespace(text)
     lines = (
         records.select("topic", "partition", "offset", text.alias("text"))
-        .where(~is_blank("text"))
+        .withColumn("blank", is_blank("text"))
         .withColumn("__trim", trim_whitespace("text"))
         .withColumn("__block", F.floor(F.col("offset") / F.lit(block_lines)).cast("bigint"))
         .withColumn("__open", F.when(F.col("__trim") == "[", F.col("offset")))
         .withColumn("__close", F.when(F.col("__trim") == "]", F.col("offset")))
         .drop("__trim")
     )
-    part = ["topic", "partition"]
-    block_marks = lines.groupBy(*part, "__block").agg(
+    block_marks = lines.groupBy(*PARTITION_KEY, "__block").agg(
         F.max("__open").alias("__open"), F.max("__close").alias("__close")
     )
-    earlier = Window.partitionBy(*part).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     carry = block_marks.select(
-        *part,
+        *PARTITION_KEY,
         "__block",
         F.max("__open").over(earlier).alias("__carry_open"),
         F.max("__close").over(earlier).alias("__carry_close"),
     )
-    in_block = Window.partitionBy(*part, "__block").orderBy("offset")
-    keyed = lines.join(carry, [*part, "__block"]).select(
-        *part,
+    in_block = Window.partitionBy(*PARTITION_KEY, "__block").orderBy("offset")
+    return lines.join(carry, [*PARTITION_KEY, "__block"]).select(
+        *PARTITION_KEY,
         "offset",
         "text",
+        "blank",
         F.greatest(
             F.max("__open").over(in_block.rangeBetween(Window.unboundedPreceding, 0)),
             F.max("__close").over(in_block.rangeBetween(Window.unboundedPreceding, -1)),
             F.col("__carry_open"),
             F.col("__carry_close"),
-        ).alias("__doc"),
-    )
-    docs = keyed.groupBy(*part, "__doc").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("offset", "text")))).alias("__lines")
+        ).alias("doc"),
     )
-    first = F.col("__lines")[0]
-    last = F.element_at("__lines", -1)
-    closed = trim_whitespace(last["text"]) == "]"
+
+
+def _as_documents(docs: DataFrame, *more: Column) -> DataFrame:
+    """Documents with their text and status, from the ordered ``lines`` of each."""
+    first, last = F.try_element_at("lines", F.lit(1)), F.try_element_at("lines", F.lit(-1))
     status = (
         F.when(trim_whitespace(first["text"]) != "[", F.lit(UNFRAMED))
-        .when(~closed, F.lit(TRUNCATED))
+        .when(trim_whitespace(last["text"]) != "]", F.lit(TRUNCATED))
         .otherwise(F.lit(OK))
     )
     return docs.select(
-        *part,
+        *PARTITION_KEY,
         first["offset"].alias("start_offset"),
         last["offset"].alias("end_offset"),
-        F.size("__lines").cast("bigint").alias("n_lines"),
-        F.array_join(F.transform("__lines", lambda x: x["text"]), "\n").alias("document"),
-        status.alias("status"),
-        closed.alias("closed"),
+        F.size("lines").cast("bigint").alias("n_lines"),
+        F.array_join(F.transform("lines", lambda x: x["text"]), "\n").alias("document"),
+        F.when(F.size("lines") > 0, status).alias("status"),
+        *more,
     )
 
 

@@ -13,16 +13,14 @@ Framing:
 
 * ``readings`` -- landed nested readings, one row per reading.
 * ``record``   -- transport records with one JSON document each (default).
-* ``lines``    -- transport records with one text line each. A run that is
-  not finished when a batch ends is kept in a *carry* slice and framed again
-  with the next batch's lines, so runs cut by a batch boundary or a restart
-  come out whole.
+* ``lines``    -- transport records with one text line each. Lines wait in a
+  *carry* slice until their run is whole, so runs cut by a batch boundary or a
+  restart, or whose lines arrive in any order, come out as if all lines had
+  come at once. Lines that belong to no whole run are quarantined as soon as
+  the offsets on both sides of them have been seen.
 
 Transport records are deduplicated on (topic, partition, offset) within a
-batch, and against the offsets of earlier batches. Those are stored by blocks
-of ``OFFSET_BLOCK``, and a batch reads only the blocks it touches, so records
-may arrive in any order. In ``lines`` framing a line that arrives after the
-lines around it were framed is quarantined as unframed.
+batch, and against the offsets of earlier batches, which are kept as ranges.
 """
 
 from __future__ import annotations
@@ -42,10 +40,10 @@ from groundsweep.functions.rules import (
 )
 from groundsweep.operators import history, markers, summaries, triage
 from groundsweep.operators.flatten import flatten_readings
-from groundsweep.schema import DETECTION_COLUMNS, TRANSPORT_SCHEMA
+from groundsweep.schema import DETECTION_COLUMNS, HISTORY_SCHEMA, TRANSPORT_SCHEMA
 from groundsweep.sources import transport
+from groundsweep.streaming import offsets
 
-OFFSET_BLOCK = 1_000_000
 FRAMINGS = ("readings", "record", "lines")
 
 
@@ -99,6 +97,8 @@ class TriageJob:
 
     def _previous_batch(self, spark: SparkSession, batch_id: int) -> int | None:
         """The latest batch of this stream before ``batch_id`` that wrote its counts."""
+        if _read_or_none(spark, self._slice("batch_counts", batch_id - 1)) is not None:
+            return batch_id - 1
         counts = _read_or_none(spark, self.path("batch_counts"))
         if counts is None:
             return None
@@ -113,57 +113,45 @@ class TriageJob:
 
     # ----------------------------------------------------------------- stages
 
-    def _seen_path(self) -> str:
-        return f"{self.path('offsets')}/stream_id={self.stream_id}"
-
-    def _new_records(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Records that no earlier batch has processed, once per offset."""
+    def _new_records(self, records: DataFrame, batch_id: int, previous: int | None) -> tuple[DataFrame, DataFrame]:
+        """(records that no earlier batch has processed, once per offset; all offsets seen so far, as ranges)."""
+        spark = records.sparkSession
         fresh = transport.distinct_records(records.select(*TRANSPORT_SCHEMA.fieldNames()))
-        blocks = records.select(F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")).distinct().collect()
-        for row in blocks:
-            seen = _read_or_none(records.sparkSession, f"{self._seen_path()}/block={row['block']}")
-            if seen is not None:
-                seen = seen.where(F.col("batch_id") < batch_id).select(*transport.RECORD_KEY)
-                fresh = fresh.join(seen, transport.RECORD_KEY, "left_anti")
-        return fresh.select(*TRANSPORT_SCHEMA.fieldNames())
-
-    def _write_offsets(self, fresh: DataFrame, batch_id: int) -> None:
-        (fresh.select(*transport.RECORD_KEY, F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"),
-                      F.lit(int(batch_id)).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id")
-         .parquet(self._seen_path()))
+        seen = self._slice_rows(spark, "offsets", previous)
+        if seen is not None:
+            fresh = offsets.outside(fresh, seen)
+        fresh = fresh.persist()
+        ranges = offsets.ranges_of(fresh)
+        ranges = ranges if seen is None else offsets.merged(ranges.unionByName(seen))
+        ranges.coalesce(1).write.mode("overwrite").parquet(self._slice("offsets", batch_id))
+        return fresh, spark.read.schema(offsets.RANGES).parquet(self._slice("offsets", batch_id))
+
+    def _framed(self, lines: DataFrame, seen: DataFrame, batch_id: int) -> DataFrame:
+        """Pieces of documents, ``settled`` if no later line can change them; the lines of others go to the carry slice."""
+        pieces = offsets.with_range(transport.frame_pieces(lines, self.block_lines), "first_record", seen)
+        bounded = (F.col("first") < F.col("first_record")) & (F.col("last") > F.col("last_record"))
+        pieces = pieces.withColumn("settled", bounded | F.coalesce(F.col("status") == transport.OK, F.lit(False))).persist()
+        waiting = pieces.where("NOT settled").select("topic", "partition", F.explode("records").alias("line"))
+        waiting.select("topic", "partition", "line.offset", F.encode("line.text", "UTF-8").alias("value")).write.mode(
+            "overwrite").parquet(self._slice("carry", batch_id))
+        return pieces
 
     def _parse(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None, list]:
         """(flat readings, rejects, frames to release) of one micro-batch."""
         if self.framing == "readings":
             return flatten_readings(batch), None, []
-        spark = batch.sparkSession
-        fresh = self._new_records(batch, batch_id).persist()
-        held = [fresh]
+        previous = self._previous_batch(batch.sparkSession, batch_id)
+        fresh, seen = self._new_records(batch, batch_id, previous)
         if self.framing == "record":
             nested, rejects = transport.parse_records(fresh)
-        else:
-            lines = fresh
-            carried = self._slice_rows(spark, "carry", self._previous_batch(spark, batch_id))
-            if carried is not None:
-                lines = carried.select(*TRANSPORT_SCHEMA.fieldNames()).unionByName(fresh)
-            docs = transport.frame_documents(lines, block_lines=self.block_lines).persist()
-            held.append(docs)
-            # The last document of each topic partition: one row per partition, a bounded broadcast.
-            last = docs.groupBy("topic", "partition").agg(F.max("start_offset").alias("__last"))
-            framed = docs.join(F.broadcast(last), ["topic", "partition"]).withColumn(
-                "__open", (F.col("start_offset") == F.col("__last")) & ~F.col("closed")
-            ).drop("__last").persist()
-            held.append(framed)
-            open_runs = framed.where("__open").select("topic", "partition", F.col("start_offset").alias("__from"))
-            # At most one open run per topic partition: a bounded broadcast.
-            tail = lines.join(F.broadcast(open_runs), ["topic", "partition"]).where(
-                F.col("offset") >= F.col("__from")).drop("__from")
-            tail.write.mode("overwrite").parquet(self._slice("carry", batch_id))
-            complete = framed.where(~F.col("__open")).drop("__open", "closed")
-            nested, rejects = transport.parse_line_documents(complete)
-        self._write_offsets(fresh, batch_id)
-        return flatten_readings(nested), rejects, held
+            return flatten_readings(nested), rejects, [fresh]
+        lines = fresh.select(*transport.RECORD_KEY, "value")
+        carried = self._slice_rows(batch.sparkSession, "carry", previous)
+        if carried is not None:
+            lines = lines.unionByName(carried)
+        pieces = self._framed(lines, seen, batch_id)
+        nested, rejects = transport.parse_line_documents(pieces.where("settled AND status IS NOT NULL"))
+        return flatten_readings(nested), rejects, [fresh, pieces]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to call again with the same ``batch_id``."""
@@ -219,10 +207,17 @@ class TriageJob:
 
     def history(self) -> DataFrame:
         """Stored detections of every stream in the table, eight columns."""
-        return self.spark.read.parquet(self.path("history")).select(*DETECTION_COLUMNS)
-
-    def quarantined(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.path("quarantine"))
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path("history")).select(*DETECTION_COLUMNS)
+
+    def quarantined(self, ended: bool = False) -> DataFrame | None:
+        """Everything rejected so far; once the input has ended, also the lines that still wait for others."""
+        stored = _read_or_none(self.spark, self.path("quarantine"))
+        last = self._previous_batch(self.spark, 1 << 62) if ended and self.framing == "lines" else None
+        waiting = self._slice_rows(self.spark, "carry", last)
+        if stored is None or waiting is None:
+            return stored
+        rejects = transport.quarantine_line_runs(waiting, block_lines=self.block_lines)
+        return stored.unionByName(rejects.withColumns({"stream_id": F.lit(self.stream_id), "batch_id": F.lit(last)}))
 
     def start(self, source: DataFrame, processing_time: str | None = "10 seconds",
               available_now: bool = False):
