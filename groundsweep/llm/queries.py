@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsweep.llm import (
+    collocations,
     decontamination,
+    fill_in_middle,
     language_id,
     near_duplicates,
     packing,
@@ -100,3 +102,15 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's pieces and their places in training sequences."""
     return packing.packed(packing.token_pieces(read_table(spark, tables, "documents"), default_tokenizer()))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with checksums of the result and of the text restored from it."""
+    made = fill_in_middle.with_fill_in_middle(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+                       F.sha2(F.encode(fill_in_middle.restored(), "UTF-8"), 256).alias("restored_sha256"))
+
+
+def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The best-scoring phrases of each language of the documents."""
+    return collocations.collocations(read_table(spark, tables, "documents"))

@@ -163,6 +163,6 @@ def line_hashes(part: Slice, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return span_hash(sums, start, end), (solid[end] > solid[start]) & ~(last & (end == start)), text
 
 
-def running_hash(part: Slice) -> np.ndarray:
+def running_hash(part: Slice, fold_case: bool = False) -> np.ndarray:
     """Prefix hashes of a slice, to share between ``words`` and ``line_hashes``."""
-    return _running_hash(part.data, False)
+    return _running_hash(part.data, fold_case)
