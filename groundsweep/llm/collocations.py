@@ -39,7 +39,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 #: Words indexed together.
-SHARE = 2_000_000
+SHARE = 500_000
 #: Bits of the table that tells frequent words and pairs, at most (8 MB).
 MOST_BITS = 26
 #: Parts in which a language's phrases are ranked before they are ranked together.

@@ -47,7 +47,7 @@ def made_up_rows():
     return rows + [("en", None), ("de", ""), ("en", "the the the the the the the"), ("fr", ".,;")]
 
 
-@pytest.mark.parametrize("share,top", [(2_000_000, 2000), (0, 7)])
+@pytest.mark.parametrize("share,top", [(500_000, 2000), (0, 7)])
 def test_phrases_equal_plain_counting(spark, share, top):
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "own", k) for k, r in enumerate(rows)], "lang string, text string, phrase string, n long")
