@@ -7,14 +7,13 @@ null being ``und``. A phrase of 2 to ``LONGEST`` words that occurs at least
 all words, over the product of how often its two parts occur. A phrase that
 never occurs outside a longer one is left out.
 
-Counting takes three passes over the texts. The first counts words. In the
-other two, each task builds FM-indexes over the word ids of its share of the
-texts and lists the phrases in them by extending intervals; counts are then
-summed over all shares. A phrase can only be frequent if its parts are, so the
-second pass indexes frequent words alone and lists pairs, and the third indexes
-runs of frequent pairs and lists what is longer. Which words and pairs are
-frequent reaches the tasks as a bit table of bounded size. It may let rare ones
-through, which costs work and changes no result.
+Phrases are counted with FM-indexes: each task builds them over the word ids of
+its share of the texts and lists all phrases with their counts by extending
+intervals word by word; the counts are then summed over all shares. A phrase can
+only be frequent if its parts are, so two passes before that count words and,
+by hash, pairs of frequent words, and only runs of frequent pairs are indexed.
+Which words and pairs are frequent reaches the tasks as a bit table of bounded
+size. It may let rare ones through, which costs work and changes no result.
 
 Null and empty texts hold no words. Repeated rows count each time. A task holds
 about ``SHARE`` words at once, or the words of one text if that is longer.
@@ -50,8 +49,6 @@ BETWEEN_PIECES[list(b".,;:!?\n\v\f\r")] = True
 BETWEEN_WORDS = BETWEEN_PIECES.copy()
 BETWEEN_WORDS[list(b" \t")] = True
 
-COUNTED = "lang string, phrase string, key long, n long"
-
 
 class Words(NamedTuple):
     """Words in order: a key that tells word and language, whether the word before is next to it, and its text."""
@@ -195,66 +192,88 @@ class PhraseIndex:
         return grown[real], self.extended[found[real]], sizes[real]
 
 
-def _listed(held: list[tuple[Words, pa.Array, list[str]]], shortest: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _listed(held: list[tuple[Words, pa.Array, list[str]]], longest: int) -> Iterator[pa.RecordBatch]:
     """Count the phrases of the words held, by an index over all of them."""
     key = np.concatenate([words.key for words, _, _ in held])
     if not len(key):
         return
     joined = np.concatenate([words.joined for words, _, _ in held])
-    distinct, seen, ids = np.unique(key, return_index=True, return_inverse=True)
+    _, seen, ids = np.unique(key, return_index=True, return_inverse=True)
     spelled = pa.concat_arrays([texts for _, texts, _ in held]).take(pa.array(seen))
     langs = pa.concat_arrays([pa.array(langs, pa.string()).take(pa.array(words.text)) for words, _, langs in held]).take(pa.array(seen))
     text = np.zeros(len(key) + np.count_nonzero(~joined) + 1, np.int64)
     text[np.arange(len(key)) + np.cumsum(~joined)] = ids + 1
-    for length, at, size in PhraseIndex(text, longest).phrases(shortest):
+    for length, at, size in PhraseIndex(text, longest).phrases(2):
         words = [text[at + k] - 1 for k in range(length)]
         phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(w)) for w in words], " ")
-        pair = _pair_keys(distinct[words[0]], distinct[words[1]])
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(words[0])), phrase, pa.array(pair.view(np.int64)), pa.array(size)],
-                                         ["lang", "phrase", "key", "n"])
+        yield pa.RecordBatch.from_arrays([langs.take(pa.array(words[0])), phrase, pa.array(size)], ["lang", "phrase", "n"])
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[ta.Slice, list[str], Words]]:
+    """Slices of texts with their languages and words."""
+    for batch in batches:
+        langs = batch.column("lang").to_pylist()
+        for part in ta.slices(batch.column("text")):
+            of = langs[part.start:part.stop]
+            yield part, of, words_of(part, of)
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``key`` and ``n`` of every word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, langs, words in _slices(batches):
+            key, seen, counts = np.unique(words.key, return_index=True, return_counts=True)
+            order = np.argsort(seen)
+            some = words.where(seen[order])
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()).take(pa.array(some.text)), _spellings(part, some),
+                                              pa.array(key[order].view(np.int64)), pa.array(counts[order])], ["lang", "phrase", "key", "n"])
+
+    counted = docs.mapInArrow(run, "lang string, phrase string, key long, n long")
+    return counted.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
+
+
+def _pair_counts(docs: DataFrame, frequent: BitTable) -> DataFrame:
+    """``key`` and ``n`` of every pair of frequent words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, words in _slices(batches):
+            words = in_frequent_runs(words, frequent, None)
+            second = np.flatnonzero(words.joined)
+            key, counts = np.unique(_pair_keys(words.key[second - 1], words.key[second]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+    return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _counted(docs: DataFrame, shortest: int, longest: int, frequent: BitTable | None = None, pairs: BitTable | None = None,
-             share: int = SHARE) -> DataFrame:
-    """Phrases of a range of lengths with their counts in all texts and, up to two words, their keys."""
+def _phrase_counts(docs: DataFrame, longest: int, frequent: BitTable, pairs: BitTable, share: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of the phrases of two words or more in runs of frequent pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            langs = batch.column("lang").to_pylist()
-            for part in ta.slices(batch.column("text")):
-                of = langs[part.start:part.stop]
-                words = words_of(part, of)
-                if longest == 1:
-                    key, seen, counts = np.unique(words.key, return_index=True, return_counts=True)
-                    some = words.where(seen)
-                    order = np.argsort(some.start)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(of, pa.string()).take(pa.array(some.text[order])), _spellings(part, some.where(order)),
-                         pa.array(key[order].view(np.int64)), pa.array(counts[order])], ["lang", "phrase", "key", "n"])
-                    continue
-                words = in_frequent_runs(words, frequent, pairs)
-                held.append((words, _spellings(part, words), of))
-                size += len(words.key)
-                if size >= share:
-                    yield from _listed(held, shortest, longest)
-                    held, size = [], 0
+        for part, langs, words in _slices(batches):
+            words = in_frequent_runs(words, frequent, pairs)
+            held.append((words, _spellings(part, words), langs))
+            size += len(words.key)
+            if size >= share:
+                yield from _listed(held, longest)
+                held, size = [], 0
         if held:
-            yield from _listed(held, shortest, longest)
+            yield from _listed(held, longest)
 
-    return docs.mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST,
                      lang: str = "lang", text: str = "text", share: int = SHARE) -> tuple[DataFrame, DataFrame]:
     """(``lang``, ``phrase``, ``size``, ``n`` of all phrases found ``least`` times or more; ``lang`` and its number of words)."""
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = stored(_counted(docs, 1, 1), "collocations")
+    words = stored(_word_counts(docs), "collocations")
     often = words.where(F.col("n") >= least)
     frequent = BitTable(often)
-    pairs = stored(_counted(docs, 2, 2, frequent, share=share).where(F.col("n") >= least), "collocations")
-    longer = _counted(docs, 3, longest, frequent, BitTable(pairs), share).where(F.col("n") >= least)
-    found = often.union(pairs).union(longer).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n")
+    pairs = BitTable(stored(_pair_counts(docs, frequent).where(F.col("n") >= least), "collocations"))
+    longer = _phrase_counts(docs, longest, frequent, pairs, share).where(F.col("n") >= least)
+    found = often.drop("key").union(longer).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n")
     return stored(found, "collocations"), words.groupBy("lang").agg(F.sum("n").alias("words"))
 
 
