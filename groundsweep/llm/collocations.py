@@ -10,10 +10,11 @@ never occurs outside a longer one is left out.
 Phrases are counted with FM-indexes: each task builds them over the word ids of
 its share of the texts and lists all phrases with their counts by extending
 intervals word by word; the counts are then summed over all shares. A phrase can
-only be frequent if its parts are, so two passes before that count words and,
-by hash, pairs of frequent words, and only runs of frequent pairs are indexed.
-Which words and pairs are frequent reaches the tasks as a bit table of bounded
-size. It may let rare ones through, which costs work and changes no result.
+only be frequent if its parts are, so the passes before that count words and, by
+hash, pairs of frequent words and triples of frequent pairs, and only runs of
+frequent ones are indexed. Which they are reaches the tasks as bit tables of
+bounded size. These may let rare ones through, which costs work and changes no
+result.
 
 Null and empty texts hold no words. Repeated rows count each time. A task holds
 about ``SHARE`` words at once, or the words of one text if that is longer.
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundsweep.llm import textarrays as ta
+from groundsweep.llm.bit_table import BitTable
 from groundsweep.sources.tables import stored
 
 LONGEST = 5
@@ -39,8 +41,6 @@ LEAST_COUNT = 100
 TOP = 2000
 #: Words indexed together.
 SHARE = 500_000
-#: Bits of the table that tells frequent words and pairs, at most (8 MB).
-MOST_BITS = 26
 #: Parts in which a language's phrases are ranked before they are ranked together.
 RANKED_APART = 64
 
@@ -92,25 +92,13 @@ def _spellings(part: ta.Slice, words: Words) -> pa.Array:
     return pc.ascii_lower(whole.take(pa.array(np.arange(0, len(bounds), 2)))).cast(pa.string())
 
 
-class BitTable:
-    """Tells whether a key may be one of those given; a few others pass too."""
-
-    def __init__(self, keys: DataFrame):
-        self.shift = 64 - int(min(max(np.ceil(np.log2(keys.count() + 1)) + 6, 12), MOST_BITS))
-        place = F.shiftrightunsigned("key", self.shift)
-        rows = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(key, {self.shift}) & 63 AS INT))")).alias("bits")).toPandas()
-        self.bits = np.zeros(1 << (64 - self.shift - 6), np.int64)
-        self.bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-        self.bits = self.bits.view(np.uint64)
-
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(self.shift)
-        return (self.bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return ta.mix(first * np.uint64(3) + second)
+def _sequence_keys(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``size`` joined words end, and a key of each such sequence."""
+    whole = words.joined.copy()
+    for k in range(1, size - 1):
+        whole[k:] &= words.joined[:-k]
+    last = np.flatnonzero(whole)
+    return last, ta.combine(words.key, list(range(size)), last - size + 1)
 
 
 def _with_neighbour(words: Words) -> Words:
@@ -118,14 +106,27 @@ def _with_neighbour(words: Words) -> Words:
     return words.where(words.joined | np.append(words.joined[1:], False))
 
 
-def in_frequent_runs(words: Words, frequent: BitTable, pairs: BitTable | None) -> Words:
-    """The words that may be part of a longer frequent phrase; where one is dropped, a run ends."""
-    keep = frequent.may_hold(words.key)
+def in_frequent_runs(words: Words, frequent: list[BitTable]) -> Words:
+    """Runs of words in which every word, and every pair and triple as far as their tables are given, may be frequent.
+
+    Two runs may share a word, but each pair of neighbours lies in one.
+    """
+    keep = frequent[0].may_hold(words.key)
     joined = words.joined.copy()
     joined[1:] &= keep[1:] & keep[:-1]
-    if pairs is not None:
-        joined[1:] &= pairs.may_hold(_pair_keys(words.key[:-1], words.key[1:]))
-    return _with_neighbour(words._replace(joined=joined))
+    words = words._replace(joined=joined)
+    if len(frequent) > 1:
+        last, key = _sequence_keys(words, 2)
+        joined[last[~frequent[1].may_hold(key)]] = False
+    words = _with_neighbour(words)
+    if len(frequent) > 2:
+        last, key = _sequence_keys(words, 3)
+        copies = np.ones(len(words.key), np.int64)
+        copies[last[~frequent[2].may_hold(key)] - 1] = 2
+        again = np.cumsum(copies)[copies == 2] - 1
+        words = words.where(np.repeat(np.arange(len(copies)), copies))
+        words.joined[again] = False
+    return words
 
 
 def _in_order(ids: np.ndarray, depth: int) -> np.ndarray:
@@ -233,26 +234,24 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
 
 
-def _pair_counts(docs: DataFrame, frequent: BitTable) -> DataFrame:
-    """``key`` and ``n`` of every pair of frequent words."""
+def _sequence_counts(docs: DataFrame, size: int, frequent: list[BitTable]) -> DataFrame:
+    """``key`` and ``n`` of every sequence of two or three words whose parts may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words in _slices(batches):
-            words = in_frequent_runs(words, frequent, None)
-            second = np.flatnonzero(words.joined)
-            key, counts = np.unique(_pair_keys(words.key[second - 1], words.key[second]), return_counts=True)
+            key, counts = np.unique(_sequence_keys(in_frequent_runs(words, frequent), size)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _phrase_counts(docs: DataFrame, longest: int, frequent: BitTable, pairs: BitTable, share: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of the phrases of two words or more in runs of frequent pairs."""
+def _phrase_counts(docs: DataFrame, longest: int, frequent: list[BitTable], share: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of the phrases of two words or more in frequent runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part, langs, words in _slices(batches):
-            words = in_frequent_runs(words, frequent, pairs)
+            words = in_frequent_runs(words, frequent)
             held.append((words, _spellings(part, words), langs))
             size += len(words.key)
             if size >= share:
@@ -270,9 +269,10 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     words = stored(_word_counts(docs), "collocations")
     often = words.where(F.col("n") >= least)
-    frequent = BitTable(often)
-    pairs = BitTable(stored(_pair_counts(docs, frequent).where(F.col("n") >= least), "collocations"))
-    longer = _phrase_counts(docs, longest, frequent, pairs, share).where(F.col("n") >= least)
+    frequent = [BitTable(often)]
+    for size in (2, 3):
+        frequent.append(BitTable(stored(_sequence_counts(docs, size, frequent).where(F.col("n") >= least), "collocations")))
+    longer = _phrase_counts(docs, longest, frequent, share).where(F.col("n") >= least)
     found = often.drop("key").union(longer).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n")
     return stored(found, "collocations"), words.groupBy("lang").agg(F.sum("n").alias("words"))
 

@@ -15,6 +15,7 @@ from groundsweep.llm import (
     personal_data,
     quality_rules,
     secret_scan,
+    similarity_join,
     token_files,
     toxicity,
 )
@@ -114,3 +115,8 @@ def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
 def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The best-scoring phrases of each language of the documents."""
     return collocations.collocations(read_table(spark, tables, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of similar documents that every document belongs to, by an exact join."""
+    return similarity_join.similar_groups(read_table(spark, tables, "documents"))
