@@ -53,7 +53,7 @@ FIRST_LEADS = 3
 #: Sets compared at once with as many others.
 BLOCK = 256
 
-SETS = "high long, low long, n_shingles long, tokens array<long>, places array<int>, parities array<long>, shingles array<long>"
+SETS = "high long, low long, n_shingles long, tokens array<long>, places array<int>, parities array<long>"
 
 
 def _shingle_counts(docs: DataFrame) -> DataFrame:
@@ -95,25 +95,42 @@ def _indexed(part: ta.Slice, shared: BitTable, common: BitTable) -> list[pa.Arra
         chosen = meets[text]
         some = hashes[chosen]
         sketches = parities(some, np.concatenate([[0], np.cumsum(size[meets])[:-1]]))
-    kept = np.concatenate([[0], np.cumsum(size * meets)])
     words = np.concatenate([[0], np.cumsum(meets)]) * (PARITIES // 64)
     return [pa.array(halves[0].view(np.int64)), pa.array(halves[1].view(np.int64)), pa.array(size.astype(np.int64)),
             _lists(hashes[order][listed].view(np.int64), entries, meets), _lists(place[listed].astype(np.int32), entries, meets),
-            _lists(sketches.ravel(), words, meets), _lists(hashes[meets[text]].view(np.int64), kept, meets)]
+            _lists(sketches.ravel(), words, meets)]
 
 
 def shingle_index(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and, for the set of each document, its name in two numbers, its size and what the index needs of it."""
+    """``doc_id``, ``row_key`` and, for the set of each document, its name in two numbers, its size and what the index needs."""
     counts = stored(_shingle_counts(docs), "similarity_join")
     shared, common = BitTable(counts), BitTable(counts.where(F.col("n") > COMMON))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(part.start, part.stop - part.start), *_indexed(part, shared, common)],
-                                                 ["doc_id", "high", "low", "n_shingles", "tokens", "places", "parities", "shingles"])
+                rows = batch.slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("row_key"), *_indexed(part, shared, common)],
+                                                 ["doc_id", "row_key", "high", "low", "n_shingles", "tokens", "places", "parities"])
 
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SETS}")
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, {SETS}")
+
+
+def _whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and all ``shingles`` of the given nodes, read from one text of each."""
+    chosen = stored(sets.select("node", F.col("row_key").alias("key")).join(nodes.distinct(), "node", "left_semi"), "similarity_join")
+    wanted = BitTable(chosen.select(F.xxhash64("key").alias("key")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted.may_hold(batch.column("spread").to_numpy().view(np.uint64))))
+            for part in ta.slices(batch.column("text")):
+                hashes, first = shingle_sets(part)
+                yield pa.RecordBatch.from_arrays([batch.column("row_key").slice(part.start, part.stop - part.start),
+                                                  _lists(hashes.view(np.int64), first, np.ones(len(first) - 1, bool))], ["key", "shingles"])
+
+    texts = docs.select("text", "row_key", F.xxhash64("row_key").alias("spread")).mapInArrow(run, "key long, shingles array<long>")
+    return stored(texts.join(chosen, "key").select("node", "shingles").dropDuplicates(["node"]), "similarity_join")
 
 
 def _least_overlap(a: str, b: str) -> str:
@@ -137,19 +154,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(f"100 * both >= {SIMILAR_PERCENT} * (sizes - both)").select("a", "b")
 
 
-def _links_by_leads(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Groups (``node``, ``component``) found by comparing each set with the leads of its lists."""
+def _hopes(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set and a lead of its lists that may be similar enough, and by how many parities they ``differ``."""
     light = sets.select("node", "n_shingles", "parities")
     a, b = light.alias("a"), light.alias("b")
     leads = lists.where("node <> lead").select("node", "lead").distinct()
     differ = " + ".join(f"bit_count(a.parities[{w}] ^ b.parities[{w}])" for w in range(PARITIES // 64))
-    hopes = stored(leads.join(a, leads.node == F.col("a.node")).join(b, leads.lead == F.col("b.node")).where(_alike("a", "b")).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.expr(differ).alias("differ")), "similarity_join")
+    near = leads.join(a, leads.node == F.col("a.node")).join(b, leads.lead == F.col("b.node")).where(_alike("a", "b"))
+    return stored(near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.expr(differ).alias("differ")), "similarity_join")
+
+
+def _links_by_leads(hopes: DataFrame, whole: DataFrame) -> DataFrame:
+    """Groups (``node``, ``component``) found by comparing each set with the leads of its lists."""
     best = hopes.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("differ", "b"))).alias("best")).select(
         "a", F.explode(F.slice("best.b", 1, FIRST_LEADS)).alias("b"))
-    groups = connected_components(_confirmed(best, sets))
+    groups = connected_components(_confirmed(best, whole))
     alone = hopes.join(groups.select(F.col("node").alias("a")), "a", "left_anti").select("a", "b")
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(alone, sets)))
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(alone, whole)))
 
 
 def _met_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -211,9 +232,8 @@ def derived_links(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def _links_across(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_across(met: DataFrame, groups: DataFrame, whole: DataFrame) -> DataFrame:
     """Links between sets and the groups they meet: every set against all members, in blocks of about ``BLOCK``."""
-    whole = sets.select("node", "shingles")
     placed = whole.join(groups, "node", "left").select("node", "shingles", F.coalesce("component", "node").alias("home"))
     blocks = (met.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("rows"))
               .join(placed.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("columns")), "home"))
@@ -231,7 +251,7 @@ def _links_across(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFra
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, for every row."""
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     found = stored(shingle_index(docs), "similarity_join")
     sets = found.where("tokens IS NOT NULL").drop("doc_id").dropDuplicates(["high", "low"])
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "similarity_join")
@@ -244,9 +264,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "token", F.expr(f"lead ^ (token & {2**62 - 1}L)").alias("lead"))
     lists = stored(entries.join(shared, "token"), "similarity_join")
 
-    groups = _links_by_leads(lists, sets)
+    hopes = _hopes(lists, sets)
+    groups = _links_by_leads(hopes, _whole_sets(docs, sets, hopes.select(F.explode(F.array("a", "b")).alias("node"))))
     met = stored(_met_groups(lists, groups, sets), "similarity_join")
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links_across(met, groups, sets))
+    members = met.select("home").distinct().join(groups, F.col("home") == F.col("component"), "left").select(F.coalesce("node", "home").alias("node"))
+    whole = _whole_sets(docs, sets, members.union(met.select("a")))
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links_across(met, groups, whole))
     groups = connected_components(links)
 
     named = sets.select("node", "high", "low").join(groups, "node").select("high", "low", "component")
