@@ -18,6 +18,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,7 +98,8 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     if not DIGIT.search(text):
         return found
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "") if match.end() - match.start() > 12 else ""
@@ -165,11 +167,14 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     if clean == text:
         return plain
     found = plain.copy()
+    in_order = sorted(span[1:3] for span in plain)
+    starts, reached = [start for start, _ in in_order], [0, *accumulate((end for _, end in in_order), max)]
     for kind, start, end in identifiers(clean):
         first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
         a, b = sources[first], sources[last]
         source = a[0] + (0 if a[2] else start - begins[first]), b[1] if b[2] else b[0] + end - begins[last]
-        if not any(s <= source[0] and source[1] <= e for _, s, e, _ in plain):
+        # Of the plain spans that begin no later, the one that reaches furthest decides.
+        if reached[bisect_right(starts, source[0])] < source[1]:
             found.append((kind, *source, True))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
