@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundsweep.operators import history, markers, repair, retention, summaries, triage
 from groundsweep.plans.common import flat_readings
@@ -13,6 +14,8 @@ from groundsweep.sources.tables import DETECTION_HISTORY, STORED_FILES, TABLE_LO
 
 _DETECTIONS = ", ".join(DETECTION_COLUMNS)
 _HISTORY_DATABASE = "triage"
+#: Writes that fill a table before it is compacted.
+SMALL_WRITES = 3
 
 
 def _stored(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,10 +74,16 @@ def _history_table(spark: SparkSession, folder: str) -> str:
 
 
 def compact_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored history compacted to one file per (stream_id, batch_id) partition, read back."""
+    """Stored history compacted to one file per (stream_id, batch_id) partition, read back.
+
+    The table is first filled as several small writes leave it, with a file of
+    each write in every partition.
+    """
     folder = run_folder(spark, "compact_history")
     table = _history_table(spark, f"{folder}/v0")
-    history.import_history(_stored(spark, tables), table)
+    for write in range(SMALL_WRITES):
+        rows = _stored(spark, tables)
+        history.import_history(rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(SMALL_WRITES)) == write), table)
     history.compact_history(spark, table, f"{folder}/v1")
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/v1").select(*DETECTION_COLUMNS, "stream_id", "batch_id")
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from conftest import scratch
 from groundsweep.operators import history, markers
+from groundsweep.plans import history as plans
+from groundsweep.sources.tables import read_table
 
 DETECTIONS = "latitude double, longitude double, height double, length double, " \
              "type_of_material string, depth string, alarm_status string, mine_status string"
@@ -89,3 +91,13 @@ def test_published_layer_is_geojson_lines(spark):
     lines = [r.value for r in spark.read.text(layer).collect()]
     assert len(lines) == 1
     assert '"coordinates":[109.01567,13.83754]' in lines[0] and '"type":"Feature"' in lines[0]
+
+
+def test_the_compaction_job_leaves_fewer_files(spark, small_tables):
+    compacted = plans.compact_history(spark, small_tables)
+    files = {path.removeprefix("file://") for path in compacted.inputFiles()}
+    folder = next(iter(files)).split("/v1/")[0]
+    before = [name for _, _, names in os.walk(f"{folder}/v0") for name in names if name.endswith(".parquet")]
+    assert len(files) < len(before)
+    assert Counter(map(tuple, compacted.where("latitude IS NOT NULL").collect())) == Counter(
+        map(tuple, read_table(spark, small_tables, "detection_history").where("latitude IS NOT NULL").collect()))
