@@ -36,8 +36,10 @@ _STEPS = [s for s in itertools.product((-1, 0, 1), repeat=3) if s >= (0, 0, 0)]
 
 def distance_m(latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column) -> Column:
     """Great-circle distance in metres between two positions in degrees."""
-    lat_a, lon_a, lat_b, lon_b = (F.radians(c.cast("double")) for c in (latitude_a, longitude_a, latitude_b, longitude_b))
-    half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
+    lat_a, lon_a, lat_b, lon_b = (c.cast("double") for c in (latitude_a, longitude_a, latitude_b, longitude_b))
+    # Degrees are subtracted before they are converted: the difference of two stored positions is exact.
+    north, east = F.radians(lat_b - lat_a) / 2, F.radians(lon_b - lon_a) / 2
+    half = F.pow(F.sin(north), 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(east), 2)
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
