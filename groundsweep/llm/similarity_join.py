@@ -55,8 +55,6 @@ KEY_BITS = np.uint64(2**64 - 2**28)
 FIRST_LEADS = 3
 #: Sets compared at once with as many others.
 BLOCK = 256
-#: In lists longer than this, each set brings its parities, so that most pairs are ruled out where they meet.
-LONG_LIST = 64
 
 SETS = "high long, low long, n_shingles long, tokens array<long>, places array<int>, parities array<long>"
 
@@ -182,14 +180,9 @@ def _links_by_leads(hopes: DataFrame, whole: DataFrame) -> DataFrame:
 
 def _met_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets (``a``) and other groups (``home``) with a common list in which they may be similar."""
-    light = sets.select("node", "n_shingles", "parities")
-    long = F.col("length") > LONG_LIST
-    lists = lists.where(~long).withColumn("parities", F.lit(None).cast("array<long>")).unionByName(
-        lists.where(long).join(light.select("node", "parities"), "node"))
-    placed = lists.join(groups, "node", "left").withColumn("home", F.coalesce("component", "node")).drop("component", "lead", "length")
+    placed = lists.join(groups, "node", "left").withColumn("home", F.coalesce("component", "node")).drop("component", "lead")
     blocks = placed.withColumn("size", F.floor(F.log("n_shingles") * 10)).groupBy("token", "home", "size").agg(
-        F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("place").alias("place"),
-        F.first(F.struct("n_shingles", "parities")).alias("one"))
+        F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("place").alias("place"))
     # Sets outside the largest group of a list look for the others in it; that is enough to meet each pair of groups.
     mixed = blocks.groupBy("token", "home").agg(F.sum("n").alias("n")).groupBy("token").agg(
         F.max_by("home", F.struct("n", "home")).alias("main"), F.count(F.lit(1)).alias("homes")).where("homes > 1").drop("homes")
@@ -197,10 +190,10 @@ def _met_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFra
     blocks = blocks.join(mixed.select("token"), "token", "left_semi").alias("b")
     near = F.expr(f"100 * a.n_shingles >= {SIMILAR_PERCENT} * b.least AND 100 * b.most >= {SIMILAR_PERCENT} * a.n_shingles AND "
                   f"least(a.n_shingles - a.place, b.most - b.place) >= {_least_overlap('a.n_shingles', 'b.least')}")
-    alike = F.expr("b.n > 1 OR a.parities IS NULL") | _alike("a", "b.one")
-    met = odd.join(blocks, (F.col("a.token") == F.col("b.token")) & (F.col("a.home") != F.col("b.home")) & near & alike).select(
+    met = odd.join(blocks, (F.col("a.token") == F.col("b.token")) & (F.col("a.home") != F.col("b.home")) & near).select(
         F.col("a.node").alias("a"), F.col("b.home").alias("home")).distinct()
     # A group of one set can be ruled out by its parities.
+    light = sets.select("node", "n_shingles", "parities")
     single = met.join(groups.select(F.col("component").alias("home")).distinct(), "home", "left_anti")
     apart = single.join(light.alias("x"), F.col("a") == F.col("x.node")).join(light.alias("y"), F.col("home") == F.col("y.node")).where(
         ~_alike("x", "y")).select("a", "home")
@@ -272,8 +265,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "node", "n_shingles", F.col("entry.tokens").alias("token"), F.col("entry.places").alias("place"))
     # Each list orders its sets in its own way, so a large group has many leads and not one.
     turned = F.expr(f"node ^ (token & {2**62 - 1}L)")
-    shared = entries.groupBy("token").agg(F.min(turned).alias("lead"), F.max(turned).alias("last"), F.count(F.lit(1)).alias("length")).where(
-        "lead <> last").select("token", "length", F.expr(f"lead ^ (token & {2**62 - 1}L)").alias("lead"))
+    shared = entries.groupBy("token").agg(F.min(turned).alias("lead"), F.max(turned).alias("last")).where(
+        "lead <> last").select("token", F.expr(f"lead ^ (token & {2**62 - 1}L)").alias("lead"))
     lists = stored(entries.join(shared, "token"), "similarity_join")
 
     hopes = _hopes(lists, sets)
