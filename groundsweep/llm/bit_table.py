@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The largest table has two to this power of bits (4 MB).
-MOST_BITS = 25
+#: The largest table has two to this power of bits (2 MB).
+MOST_BITS = 24
 #: Numbers of 64 bits that are packed together.
 PACKED = 4096
 
