@@ -58,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for number, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
+            for number, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1))):
                 ids += end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]

@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", t
                 store.create_dir(f"{base}/files", recursive=True)
                 out = store.open_output_stream(path, compression=None)
                 writer = FrameWriter(out)
-            for number, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
+            for number, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1))):
                 writer.add(number, ids + end)
                 documents, size = documents + 1, size + len(ids) // 4 + 1
         if writer:
