@@ -59,9 +59,9 @@ def near_duplicates_report(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score of every document, learned from the labelled documents that aren't held out."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id", 5, 0))
-    labels = read_table(spark, tables, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
+    labels = read_table(spark, tables, "labels").where(~held_out("doc_id", 5, 0))
     model = toxicity.LetterModel(toxicity.letter_counts(docs))
-    known = toxicity.learn_evidence(docs.where("NOT held_out").join(labels, "doc_id"), model)
+    known = toxicity.learn_evidence(toxicity.training_documents(docs, labels), model)
     scored = toxicity.with_toxicity(docs, model, known)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

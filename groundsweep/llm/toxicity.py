@@ -13,6 +13,7 @@ no stronger piece explains them. A logistic regression over the counts of the
 few pieces that remain gives the score.
 
 Null and empty texts score like any document without evidence. Repeated rows score alike.
+An input column named ``score`` is replaced.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundsweep.llm import textarrays as ta
+from groundsweep.sources.tables import stored
 
 #: What each sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -268,8 +270,25 @@ def _counts(text: np.ndarray, piece: np.ndarray, texts: int, pieces: int) -> np.
     return np.log1p(np.bincount(text * pieces + piece, minlength=texts * pieces).reshape(texts, pieces))
 
 
+def training_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> DataFrame:
+    """``text`` and ``toxic`` (0 or 1) of labelled documents, stored: about ``TRAINING_DOCS`` if more have a label.
+
+    They are chosen among the labels by a hash of the id, so only their texts are
+    read and moved. An id with several labels counts as toxic if one of them says
+    so; of several texts with one id the smallest is taken.
+    """
+    one_each = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("long").alias("toxic")).where(
+        "doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, TRAINING_DOCS / max(one_each.count(), 1))
+    chosen = one_each.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * share))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text IS NOT NULL")
+    # About TRAINING_DOCS rows of two numbers, however many labels there are.
+    found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    return stored(found.select("text", "toxic"), "toxicity")
+
+
 def learn_evidence(labelled: DataFrame, model: LetterModel, text: str = "text", toxic: str = "toxic") -> Evidence:
-    """Learn from documents with a 0/1 label; from ``TRAINING_DOCS`` of them, chosen by a hash of the text, if there are more."""
+    """Learn from all the given documents with a 0/1 label; their evidence reaches the driver, so bound them by ``training_documents``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,8 +304,6 @@ def learn_evidence(labelled: DataFrame, model: LetterModel, text: str = "text",
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("long").alias("toxic")).where(
         "text IS NOT NULL AND toxic IS NOT NULL")
     docs, positive = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if docs > TRAINING_DOCS:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * TRAINING_DOCS / docs))
     rate = min(max(positive / max(docs, 1), 0.01), 0.45)
     candidates = rows.mapInArrow(count, "piece long, toxic long, docs long").groupBy("piece").agg(
         F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")).where(
@@ -322,8 +339,7 @@ def learn_evidence(labelled: DataFrame, model: LetterModel, text: str = "text",
     own = place[hits] >= 0
     counts = _counts(owner[own], place[hits[own]], len(marks), len(chosen))
     # Documents without a hit are two weighted rows: so many toxic ones and so many others.
-    sampled = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    silent = np.maximum([sampled[1] - marks.sum(), sampled[0] - sampled[1] - (~marks).sum()], 0)
+    silent = np.maximum([positive - marks.sum(), docs - positive - (~marks).sum()], 0)
     solved = _fit(np.vstack([counts, np.zeros((2, len(chosen)))]), np.concatenate([marks, [1.0, 0.0]]),
                   np.concatenate([np.ones(len(marks)), silent]))
     return Evidence(pieces[chosen], solved[:-1], float(solved[-1]))
@@ -348,5 +364,6 @@ def with_toxicity(docs: DataFrame, model: LetterModel, known: Evidence, text: st
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(_scores(batch.column(text), model, known))],
                                              [*rows.schema.names, "score"])
 
+    docs = docs.drop("score")
     others = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text)
     return docs.mapInArrow(run, f"{others}score double")
