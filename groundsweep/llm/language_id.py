@@ -1,6 +1,7 @@
 """Language identification by Bloom filters of character n-grams that answer for all languages at once.
 
-Every position of the filter holds a bitmask with one bit per language. Looking
+Every position of the filter holds a bitmask with one bit per language, in as
+many 64-bit numbers as the languages need. Looking
 up an n-gram reads ``PROBES`` masks and keeps the bits they share: the languages
 whose n-gram sets hold it. The hits of a text are counted per language, the
 hits expected from false positives are taken off, and the language with most
@@ -13,7 +14,8 @@ if no other language uses it ``MAX_LEAD`` times as often.
 
 A text that is null or has no letter is ``und`` with score 0. A text that no
 language knows gets the most common language with score 0. Equal counts go to
-the language with more documents.
+the language with more documents. Input columns named ``lang_pred`` or ``score``
+are replaced.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ UNKNOWN = "und"
 
 
 class LanguageFilter(NamedTuple):
-    """Languages in order of size, the mask at each position, and each language's rate of false positives."""
+    """Languages in order of size, the masks of each 64 of them at each position, and each language's rate of false positives."""
 
     languages: list[str]
     masks: np.ndarray
@@ -66,6 +68,10 @@ def _ngrams(part: ta.Slice) -> tuple[np.ndarray, np.ndarray]:
     return code[inside], counts[np.minimum(part.offsets, n)]
 
 
+def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+    return (masks[language // 64] >> np.uint64(language % 64)) & np.uint64(1)
+
+
 def _positions(code: np.ndarray) -> list[np.ndarray]:
     mixed = ta.mix(code.astype(np.uint64))
     return [((mixed >> np.uint64(21 * k)) & np.uint64(POSITIONS - 1)).astype(np.int64) for k in range(PROBES)]
@@ -94,23 +100,21 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     counts = ngram_counts(docs, text, lang).persist()
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda name: (-totals[name], name))
-    if len(languages) > 64:
-        raise ValueError("a mask has room for 64 languages")
-    masks = np.zeros(POSITIONS, np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), POSITIONS), np.uint64)
     if languages:
         total = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])
         rates = counts.select("lang", "ngram", (F.col("n") / total[F.col("lang")]).alias("rate")).where(f"rate >= {MIN_RATE}")
         found = rates.toArrow()
         code, rate = found["ngram"].to_numpy(), found["rate"].to_numpy()
-        own = np.array([languages.index(x) for x in found["lang"].to_pylist()], np.uint64)
+        own = pc.index_in(found["lang"].combine_chunks(), pa.array(languages)).to_numpy()
         distinct, at = np.unique(code, return_inverse=True)
         most = np.zeros(len(distinct))
         np.maximum.at(most, at, rate)
         kept = rate * MAX_LEAD >= most[at]
         for positions in _positions(code[kept]):
-            np.bitwise_or.at(masks, positions, np.uint64(1) << own[kept])
+            np.bitwise_or.at(masks, (own[kept] // 64, positions), np.uint64(1) << (own[kept] % 64).astype(np.uint64))
     counts.unpersist()
-    filled = np.array([np.mean((masks >> np.uint64(k)) & np.uint64(1)) for k in range(len(languages))])
+    filled = np.array([np.mean(_bit(masks, k)) for k in range(len(languages))])
     return LanguageFilter(languages, masks, filled ** PROBES)
 
 
@@ -118,11 +122,12 @@ def _identify(column: pa.Array, known: LanguageFilter) -> tuple[pa.Array, np.nda
     best, score = np.zeros(len(column), np.int64), np.zeros(len(column))
     for part in ta.slices(_padded(column)) if known.languages else ():
         codes, first = _ngrams(part)
-        shared = np.full(len(codes), np.uint64(2**64 - 1))
+        shared = np.full((len(known.masks), len(codes)), np.uint64(2**64 - 1))
         for positions in _positions(codes):
-            shared &= known.masks[positions]
+            for own, masks in zip(shared, known.masks):
+                own &= masks[positions]
         length = np.diff(first)
-        hits = np.stack([ta.per_text((shared >> np.uint64(k)) & np.uint64(1), first) for k in range(len(known.languages))])
+        hits = np.stack([ta.per_text(_bit(shared, k), first) for k in range(len(known.languages))])
         false = known.false_rate[:, None]
         hits = np.maximum((hits - length * false) / (1 - false + 1e-9), 0)
         rows = slice(part.start, part.stop)
@@ -144,5 +149,6 @@ def with_language(docs: DataFrame, known: LanguageFilter, text: str = "text") ->
             yield pa.RecordBatch.from_arrays([*rows.columns, names, pa.array(score)],
                                              [*rows.schema.names, "lang_pred", "score"])
 
+    docs = docs.drop("lang_pred", "score")
     others = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text)
     return docs.mapInArrow(run, f"{others}lang_pred string, score double")

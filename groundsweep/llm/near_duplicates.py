@@ -18,8 +18,8 @@ largest is compared with all members of the others, in blocks, until one is
 similar enough. No candidate is given up, pairs within a component need no
 test, and the pairs of a large group are never written out.
 
-With 32 bands of 4, a pair of similarity 0.75 shares no bucket in 5 of a
-million cases. Texts of fewer than five words are one shingle; null and empty
+With 32 bands of 4, a pair of similarity 0.75 shares no bucket in 5.2 of a
+million cases, and its estimate is too low to compare the sets in 0.2. Texts of fewer than five words are one shingle; null and empty
 texts have none and are linked with nothing. Repeated rows get the same answer.
 """
 
@@ -43,8 +43,8 @@ HASHES = 128
 BAND_ROWS = 4
 BITS = 2
 PARITIES = 1024
-#: Estimates this far below the limit are beyond four standard deviations of their error.
-LEAST_ESTIMATE = 0.56
+#: Estimates this far below the limit are beyond five standard deviations of their error.
+LEAST_ESTIMATE = 0.5
 #: Sets compared at once with as many others.
 BLOCK = 256
 #: Leads, the most similar first, that every set is compared with.

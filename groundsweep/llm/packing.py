@@ -4,7 +4,8 @@ Documents are encoded, and those longer than a sequence are cut. The pieces are
 dealt at random into groups of about ``GROUP_PIECES``, whatever their text, and
 each group is packed on its own: pieces from long to short, each into the first
 sequence with room. A tournament tree over the room of all sequences finds it in
-a logarithmic number of steps. Only lengths are shuffled, not ids.
+a logarithmic number of steps. Groups hold only lengths; ids, if the pieces
+carry them, are joined to the finished places.
 
 Null and empty texts are the end id alone. Repeated rows are packed each.
 """
@@ -72,9 +73,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, doc_
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to every piece."""
-    pieces = stored(pieces, "packing")
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    """Add ``sequence_id`` and ``offset`` to every piece; the ids of pieces that carry them come last."""
+    whole = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "packing")
+    pieces = whole.drop("ids") if "ids" in whole.columns else whole.drop("piece")
+    groups = max(1, round(whole.count() / GROUP_PIECES))
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -82,7 +84,8 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return group.drop(columns="pack_group").assign(sequence_id=(group["pack_group"].to_numpy() << 32) + sequence, offset=offset)
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("pack_group").applyInPandas(run, f"{fields}, sequence_id long, offset long")
+    placed = dealt.groupBy("pack_group").applyInPandas(run, f"{fields}, sequence_id long, offset long")
+    return placed.join(whole.select("piece", "ids"), "piece").drop("piece") if "ids" in whole.columns else placed
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:
