@@ -13,14 +13,15 @@ Only document seeds that a bitmap of the benchmark's seeds lets through are
 written out. The bitmap has ``BITMAP_BITS`` bits whatever the benchmark's size;
 a fuller one lets more through and the join still decides.
 
-Words are compared in lower case. Items of under 8 words are too short to tell
-a leak from chance and match nothing; null and empty texts match nothing.
-Repeated rows are each reported.
+Words are compared in lower case. An item shorter than a seed must occur with all
+its words in a row; one of under ``LEAST_INSIDE`` words, which any text may hold
+by chance, only matches a document that consists of it. Null and empty texts
+match nothing. Repeated rows are each reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,26 @@ SPAN = len(MASKS[0])
 MIN_SHARE_PERCENT = 50
 PASSAGE_WORDS = 13
 PASSAGE_SPAN = 15
+LEAST_INSIDE = 5
 BITMAP_BITS = 1 << 25
 SEED = "array<struct<seed: long, place: int>>"
 
 
-def _seeds(words: ta.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of every mask at every word where a span begins, and that word's number in the slice."""
+def _seeds(words: ta.Words, short: Collection[int], inside: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of every mask at every word where a span begins, and that word's number in the slice.
+
+    For each size in ``short``, so many words in a row are a seed too: anywhere in
+    a text if ``inside`` and the size allow it, else only as a whole text.
+    """
     starts = ta.window_starts(words.first, SPAN)
-    found = [ta.combine(words.hash, places, starts) + np.uint64(k) for k, places in enumerate(PLACES)]
-    return np.concatenate(found), np.tile(starts, len(PLACES))
+    found = [(ta.combine(words.hash, places, starts) + np.uint64(k), starts) for k, places in enumerate(PLACES)]
+    for size in short:
+        if inside and size >= LEAST_INSIDE:
+            starts = ta.window_starts(words.first, size)
+        else:
+            starts = words.first[:-1][np.diff(words.first) == size]
+        found.append((ta.combine(words.hash, list(range(size)), starts) + np.uint64(len(PLACES) + size), starts))
+    return np.concatenate([seeds for seeds, _ in found]), np.concatenate([at for _, at in found])
 
 
 def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,14 +64,19 @@ def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds & np.uint64(BITMAP_BITS - 1), (seeds >> np.uint64(32)) & np.uint64(BITMAP_BITS - 1)
 
 
-def with_seeds(table: DataFrame, text: str = "text", bitmap: np.ndarray | None = None) -> DataFrame:
-    """Replace the text column by ``words`` (hashes) and ``seeds``; with a bitmap, keep only rows and seeds it lets through."""
+def with_seeds(table: DataFrame, text: str = "text", bitmap: np.ndarray | None = None,
+               short: Collection[int] = range(1, SPAN)) -> DataFrame:
+    """Replace the text column by ``words`` (hashes) and ``seeds``.
+
+    With a bitmap, keep only rows and seeds it lets through, and look for items of
+    the sizes ``short`` inside the texts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.slices(batch.column(text)):
                 words = ta.words(part, fold_case=True)
-                seeds, at = _seeds(words)
+                seeds, at = _seeds(words, short, inside=bitmap is not None)
                 if bitmap is not None:
                     low, high = _bits(seeds)
                     known = np.flatnonzero((bitmap[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8))
@@ -106,7 +123,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     """
     items = stored(with_seeds(benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")))
                    .withColumn("item", F.monotonically_increasing_id()), "decontamination")
-    found = with_seeds(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", seed_bitmap(items))
+    short = [r.n for r in items.select(F.size("words").alias("n")).where(f"n > 0 AND n < {SPAN}").distinct().collect()]
+    found = with_seeds(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", seed_bitmap(items), short)
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "decontamination")
 
     theirs = items.select("item", F.explode("seeds").alias("s")).select("item", "s.seed", F.col("s.place").alias("from"))
@@ -121,7 +139,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
         (k, i) -> i >= {PASSAGE_WORDS - 1} AND k - agree[i - {PASSAGE_WORDS - 1}] < {PASSAGE_SPAN})) > 0""")
     lined = pairs.select("doc_id", "item_id", "start_word", agree.alias("agree"), F.size("item_list").alias("item_words"))
     return (lined.select("doc_id", "item_id", "start_word", F.size("agree").alias("matched_words"), "item_words", passage.alias("passage"))
-            .where(f"passage OR 100 * matched_words >= {MIN_SHARE_PERCENT} * item_words").drop("passage"))
+            .where(f"passage OR 100 * matched_words >= IF(item_words < {SPAN}, 100, {MIN_SHARE_PERCENT}) * item_words").drop("passage"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

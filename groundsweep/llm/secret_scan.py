@@ -1,8 +1,9 @@
 """Secrets in whole texts: known forms by pattern, unknown ones by how little their surroundings explain them.
 
 Assignments to names such as ``password``, access key ids and long hexadecimal
-strings are reported by their form. Other strings of letters and digits near a
-sensitive word are candidates. Each is compressed by zstandard with a
+strings are reported by their form. Other strings of letters and digits, or of
+letters that keep changing between small and capital, are candidates if a
+sensitive word stands near them, before or after. Each is compressed by zstandard with a
 dictionary made of the text around it and of identifiers that are common in the
 corpus. A name or a word that occurs nearby costs a few bytes; a generated
 secret costs about as many bytes as it has characters and is reported.
@@ -14,7 +15,9 @@ Repeated rows get the same spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -28,7 +31,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 #: Even a well-known name takes 6 bytes, so from 8 characters on the compressed size can tell it from a secret.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{8,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*?(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{8,}")
+CAPITAL_AFTER_SMALL = re.compile(r"[a-z][A-Z]")
+#: Names such as ``getUserName`` have a new capital less often than every so many letters.
+LETTERS_PER_CAPITAL = 4
 SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|auth|bearer|credential|private|signing|session|webhook|salt|pwd|passphrase"
                        r"|(?<![a-z])(?:key|pass|pin)(?![a-z])", re.IGNORECASE)
 #: Names with digits that stand near sensitive words and are no secrets.
@@ -75,16 +81,24 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _looks_random(word: str) -> bool:
+    """Whether a string mixes letters with digits, or small with capital letters more than names do."""
+    if any(c.isdigit() for c in word):
+        return any(c.isalpha() for c in word) and word.lower() not in ALGORITHMS
+    return LETTERS_PER_CAPITAL * len(CAPITAL_AFTER_SMALL.findall(word)) >= len(word)
+
+
 def find_secrets(text: str | None, names: bytes = b"") -> list[tuple[str, int, int]]:
     """All secrets of a text as (kind, start, end), by place; ``novel`` marks those found by novelty alone."""
     if not text:
         return []
     found = known_forms(text)
+    starts, reached = [s for _, s, _ in found], [0, *accumulate((e for _, _, e in found), max)]
     novel = []
     for match in CANDIDATE.finditer(text):
         word, (start, end) = match[0], match.span()
-        if (any(c.isalpha() for c in word) and word.lower() not in ALGORITHMS and SENSITIVE.search(text, max(0, start - NEAR), start)
-                and all(end <= s or e <= start for _, s, e in found)):
+        if (_looks_random(word) and reached[bisect_left(starts, end)] <= start
+                and (SENSITIVE.search(text, max(0, start - NEAR), start) or SENSITIVE.search(text, end, end + NEAR))):
             around = text[max(0, start - AROUND):start] + " " + text[end:end + AROUND]
             if novelty(word, around, names) >= LEAST_NOVELTY:
                 novel.append(("novel", start, end))
