@@ -53,17 +53,21 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_replay_feed(messages: DataFrame, path: str, topic: str = "probe-telemetry") -> None:
+def write_replay_feed(messages: DataFrame, path: str, topic: str = "probe-telemetry", earlier: DataFrame | None = None) -> None:
     """Write messages as transport-shaped Parquet records that a file stream can replay.
 
     Each write is a new folder of files; a stream over the parent folder
     picks them up in order. Every task fills a topic partition of its own, so
-    offsets are unique and ascending without a sort.
+    offsets are unique and ascending without a sort. Pass the records of
+    ``earlier`` feeds of the topic that the same stream reads: their partitions
+    are not used again, so no message looks like a copy of an earlier one.
     """
     number = F.monotonically_increasing_id()
+    used = earlier.where(F.col("topic") == topic).agg(F.max("partition")).first()[0] if earlier is not None else None
+    first = 0 if used is None else used + 1
     messages.select(
         F.lit(topic).alias("topic"),
-        F.shiftright(number, 33).cast("int").alias("partition"),
+        (F.shiftright(number, 33) + first).cast("int").alias("partition"),
         number.bitwiseAND(F.lit(2**33 - 1)).alias("offset"),
         F.col("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),

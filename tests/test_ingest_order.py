@@ -64,6 +64,19 @@ def test_a_replayed_feed_gives_the_totals_of_its_readings(spark, small_tables):
     assert job.totals().first().total_messages == summaries.observation_count(flat_readings(spark, small_tables)).first()[0]
 
 
+def test_feeds_of_one_topic_follow_each_other(spark, small_tables):
+    folder = scratch()
+    messages = replay.encode_readings(read_table(spark, small_tables, READINGS))
+    job = TriageJob(spark, f"{folder}/checkpoint", f"{folder}/out", "record", console=False)
+    replay.write_replay_feed(messages, f"{folder}/feed/first")
+    first = spark.read.schema(TRANSPORT_SCHEMA).parquet(f"{folder}/feed/first")
+    job.process_batch(first, 0)
+    once = job.totals().first().total_messages
+    replay.write_replay_feed(messages, f"{folder}/feed/second", earlier=first)
+    job.process_batch(spark.read.schema(TRANSPORT_SCHEMA).parquet(f"{folder}/feed/second"), 1)
+    assert job.totals().first().total_messages == 2 * once > 0
+
+
 def test_a_line_feed_is_no_part_of_a_bandwidth(spark):
     rows = spark.createDataFrame([("1000",), ("1000\n",)], "b string")
     assert [r[0] for r in rows.select(bandwidth_ok("b", F.lit(1000))).collect()] == [True, False]
