@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from groundsweep.plans.common import ACTION_SQL, ALARM_SQL, DEPTH_SQL, MATERIAL_SQL, TOTALS_SQL, with_flat
-from groundsweep.sources.tables import READINGS, SENSOR_LINES, SENSOR_MESSAGES, run_folder
+from groundsweep.sources.tables import READINGS, SENSOR_LINES, SENSOR_MESSAGES, run_folder, table_path
 from groundsweep.streaming import reports
 from groundsweep.streaming.console import ConsoleReport
 from groundsweep.streaming.sources import readings_stream, transport_stream
@@ -28,6 +28,11 @@ def _glob(table: str) -> str:
     return f"{table}.parquet"
 
 
+def _landed(tables: str, name: str) -> str:
+    """A path pattern for one table, which a stream can read whether the table is a file or a folder of files."""
+    return table_path(tables, f"{{{name}}}")
+
+
 def _report_stream(spark: SparkSession, tables: str, job: str, writer_for) -> DataFrame:
     folder = run_folder(spark, job)
     out = f"{folder}/out"
@@ -110,7 +115,7 @@ def _triage(spark: SparkSession, tables: str, job: str, framing: str, source) ->
 def batch_console_report(spark: SparkSession, tables: str) -> DataFrame:
     """The console report of every arrival batch, as it stands once all messages have streamed in."""
     report = ConsoleReport(run_folder(spark, "batch_console_report"))
-    source = transport_stream(spark, tables, _glob(SENSOR_MESSAGES))
+    source = transport_stream(spark, _landed(tables, SENSOR_MESSAGES))
     _finish(source.writeStream.foreachBatch(report.process_batch)
             .option("checkpointLocation", f"{report.folder}/checkpoint").trigger(availableNow=True).start())
     return report.reports(spark)

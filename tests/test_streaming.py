@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import scratch
 from groundsweep.operators import history, triage
 from groundsweep.operators.flatten import flatten_readings
+from groundsweep.plans import streams as plans
 from groundsweep.sources import transport
 from groundsweep.sources.tables import read_table
 from groundsweep.streaming.sources import readings_stream, transport_stream
@@ -69,3 +71,22 @@ def test_readings_stream_totals(spark, small_tables):
     flat = flatten_readings(readings)
     assert t.false_alarms == flat.where("confidence <= 2").count()
     assert job.history().count() == flat.where("confidence > 2").count()
+
+
+@pytest.fixture(scope="module")
+def foldered_tables(spark, small_tables):
+    """The landed tables, each as a folder of two files."""
+    folder = scratch()
+    for name in ("readings", "sensor_messages", "sensor_lines"):
+        read_table(spark, small_tables, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    "batch_console_report",
+])
+def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables, foldered_tables, job):
+    run = getattr(plans, job)
+    expected = run(spark, small_tables)
+    assert not expected.isEmpty()
+    assert _bag(run(spark, foldered_tables).select(F.to_json(F.struct("*")))) == _bag(expected.select(F.to_json(F.struct("*"))))
