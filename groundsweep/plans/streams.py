@@ -37,7 +37,7 @@ def _report_stream(spark: SparkSession, tables: str, job: str, writer_for) -> Da
     folder = run_folder(spark, job)
     out = f"{folder}/out"
     query = (
-        readings_stream(spark, tables, _glob(READINGS))
+        readings_stream(spark, _landed(tables, READINGS))
         .writeStream.foreachBatch(writer_for(out))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
