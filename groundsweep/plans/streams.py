@@ -66,7 +66,7 @@ def _counter_stream(spark: SparkSession, tables: str, job: str, counter, mode: s
     folder = run_folder(spark, job)
     out = f"{folder}/out"
     query = (
-        counter(readings_stream(spark, tables, _glob(READINGS)))
+        counter(readings_stream(spark, _landed(tables, READINGS)))
         .writeStream.outputMode(mode)
         .foreachBatch(reports.slice_writer(out))
         .option("checkpointLocation", f"{folder}/checkpoint")

@@ -86,6 +86,7 @@ def foldered_tables(spark, small_tables):
     "batch_console_report",
     "detection_report_stream",
     "false_alarm_report_stream",
+    "running_totals",
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables, foldered_tables, job):
     run = getattr(plans, job)
