@@ -87,6 +87,7 @@ def foldered_tables(spark, small_tables):
     "detection_report_stream",
     "false_alarm_report_stream",
     "running_totals",
+    "marker_stream",
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables, foldered_tables, job):
     run = getattr(plans, job)
