@@ -88,6 +88,7 @@ def foldered_tables(spark, small_tables):
     "false_alarm_report_stream",
     "running_totals",
     "marker_stream",
+    "running_totals_by_sensor",
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables, foldered_tables, job):
     run = getattr(plans, job)
