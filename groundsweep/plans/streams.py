@@ -94,7 +94,7 @@ def stream_source(spark: SparkSession, tables: str) -> DataFrame:
     """Every line record delivered through a stream with the declared transport schema."""
     folder = run_folder(spark, "stream_source")
     query = (
-        transport_stream(spark, tables, _glob(SENSOR_LINES))
+        transport_stream(spark, _landed(tables, SENSOR_LINES))
         .writeStream.format("parquet")
         .option("path", f"{folder}/out")
         .option("checkpointLocation", f"{folder}/checkpoint")

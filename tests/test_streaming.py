@@ -89,6 +89,7 @@ def foldered_tables(spark, small_tables):
     "running_totals",
     "marker_stream",
     "running_totals_by_sensor",
+    "stream_source",
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, small_tables, foldered_tables, job):
     run = getattr(plans, job)
