@@ -135,7 +135,7 @@ def triage_record_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def triage_line_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Final detection history of the triage job on line-framed records."""
-    source = transport_stream(spark, tables, _glob(SENSOR_LINES))
+    source = transport_stream(spark, _landed(tables, SENSOR_LINES))
     return _triage(spark, tables, "triage_line_stream", "lines", source)
 
 
