@@ -123,7 +123,7 @@ def batch_console_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def triage_readings_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Final detection history of the triage job run over landed readings as a stream."""
-    source = readings_stream(spark, tables, _glob(READINGS))
+    source = readings_stream(spark, _landed(tables, READINGS))
     return _triage(spark, tables, "triage_readings_stream", "readings", source)
 
 
