@@ -87,7 +87,8 @@ def _close_pairs(items: DataFrame, max_m: float, block: int) -> DataFrame:
 
     a = in_blocks(placed, "i", "j").withColumnRenamed("row", "a")
     b = in_blocks(neighbours(placed, "row"), "j", "i").withColumnRenamed("row", "b")
-    pairs = a.join(b, ["cube", "i", "j"]).where(~F.col("same") | (F.col("a") < F.col("b")))
+    # Spark's estimate leaves out that rows were multiplied, so it would broadcast a side many times too large.
+    pairs = a.join(b.hint("merge"), ["cube", "i", "j"]).where(~F.col("same") | (F.col("a") < F.col("b")))
     apart = distance_m(*[F.col(c) for c in ("a.latitude", "a.longitude", "b.latitude", "b.longitude")])
     return pairs.select("a", "b", apart.alias("distance_m")).where(F.col("distance_m") <= max_m)
 

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from conftest import scratch
 from groundsweep.operators import proximity, repair, retention, surveys
 from groundsweep.schema import HISTORY_SCHEMA
 
@@ -69,6 +70,17 @@ def test_close_pairs_and_sites_equal_brute_force(odd_history, limit, block):
     assert {tuple(r) for r in proximity.hazard_sites(odd_history, limit, block).collect()} == expected
 
 
+@pytest.mark.parametrize("columns", [
+    ["*"],
+])
+def test_rows_multiplied_for_their_neighbours_are_not_broadcast(spark, columns):
+    folder = scratch() + "/history"
+    detections(spark, scattered(5)).write.parquet(folder)
+    pairs = proximity._close_pairs(proximity.located_detections(spark.read.parquet(folder)).select(*columns), 3.0, 2048)
+    joins = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [cube" in line and ", i#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_thousands_of_detections_at_one_position_are_one_site(spark):
     sites = proximity.hazard_sites(detections(spark, [(13.83, 109.05)] * 20_000 + [(13.9, 109.0)])).collect()
     assert sorted(r.detections for r in sites) == [1, 20_000]
