@@ -72,6 +72,7 @@ def test_close_pairs_and_sites_equal_brute_force(odd_history, limit, block):
 
 @pytest.mark.parametrize("columns", [
     ["*"],
+    ["latitude", "longitude"],
 ])
 def test_rows_multiplied_for_their_neighbours_are_not_broadcast(spark, columns):
     folder = scratch() + "/history"
