@@ -38,13 +38,16 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_history(spark: SparkSession, table: str, location: str) -> str:
+def create_history(spark: SparkSession, table: str, location: str, by_batch: bool = True) -> str:
     """Create the database and the partitioned history table if they do not exist.
 
     ``table`` may be qualified (``db.table``). Re-running is harmless, and a
     table re-created over an existing location picks its partitions up again.
     The table overwrites partitions dynamically: an ``INSERT OVERWRITE``
     replaces only the partitions its rows fall in.
+
+    Without ``by_batch`` the table has one partition a stream. Streams that have
+    ended need no folder for each of their batches, which hold a few rows each.
     """
     _check_name(table)
     if "." in table:
@@ -52,7 +55,7 @@ def create_history(spark: SparkSession, table: str, location: str) -> str:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_DDL}) USING parquet "
         f"OPTIONS ('partitionOverwriteMode' = 'dynamic') "
-        f"PARTITIONED BY (stream_id, batch_id) LOCATION {_sql_string(location)}"
+        f"PARTITIONED BY ({'stream_id, batch_id' if by_batch else 'stream_id'}) LOCATION {_sql_string(location)}"
     )
     try:
         spark.catalog.recoverPartitions(table)
@@ -135,9 +138,12 @@ def import_history(history: DataFrame, table: str) -> None:
     _check_name(table)
     spark = history.sparkSession
     view = f"history_import_{uuid.uuid4().hex}"
-    history.select(*DETECTION_COLUMNS, "stream_id", "batch_id").hint("rebalance", "stream_id", "batch_id").createOrReplaceTempView(view)
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    rows = history.select(*spark.table(table).columns).hint("rebalance", *partitions)
+    # Batches in order let readers skip the parts of a file that hold others.
+    rows.sortWithinPartitions("stream_id", "batch_id").createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT INTO {table} PARTITION (stream_id, batch_id) SELECT * FROM {view}")
+        spark.sql(f"INSERT INTO {table} PARTITION ({', '.join(partitions)}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 

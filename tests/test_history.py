@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import scratch
 from groundsweep.operators import history, markers
 from groundsweep.plans import history as plans
+from groundsweep.schema import HISTORY_SCHEMA
 from groundsweep.sources.tables import read_table
 
 DETECTIONS = "latitude double, longitude double, height double, length double, " \
@@ -101,3 +102,13 @@ def test_the_compaction_job_leaves_fewer_files(spark, small_tables):
     assert len(files) < len(before)
     assert Counter(map(tuple, compacted.where("latitude IS NOT NULL").collect())) == Counter(
         map(tuple, read_table(spark, small_tables, "detection_history").where("latitude IS NOT NULL").collect()))
+
+
+def test_repaired_history_has_no_folder_for_each_batch(spark):
+    tables = scratch()
+    rows = [(13.8, 109.0, 1.0, 1.0, None, "Buried", "Low Alarm", "More data needed", f"s{i % 2}", i) for i in range(60)]
+    stored = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    stored.write.parquet(f"{tables}/detection_history.parquet")
+    repaired = plans.repair_history(spark, tables)
+    assert Counter(map(tuple, repaired.collect())) == Counter(map(tuple, stored.collect()))
+    assert {path.rsplit("/", 2)[1] for path in repaired.inputFiles()} == {"stream_id=s0", "stream_id=s1"}
