@@ -28,6 +28,10 @@ HISTORY_DDL = (
 )
 
 
+#: Batches of a stream that share a folder, in tables without one for each batch: over a day of ten-second batches.
+BATCHES_PER_FOLDER = 10_000
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
@@ -46,16 +50,19 @@ def create_history(spark: SparkSession, table: str, location: str, by_batch: boo
     The table overwrites partitions dynamically: an ``INSERT OVERWRITE``
     replaces only the partitions its rows fall in.
 
-    Without ``by_batch`` the table has one partition a stream. Streams that have
-    ended need no folder for each of their batches, which hold a few rows each.
+    Without ``by_batch`` thousands of successive batches of a stream share a
+    partition, ``batch_range``. Batches of a few rows each need no folder of their
+    own; :func:`append_batches` still replaces them one by one.
     """
     _check_name(table)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    columns, partitions = (HISTORY_DDL, "stream_id, batch_id") if by_batch else (
+        HISTORY_DDL + ", batch_range BIGINT", "batch_range, stream_id")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_DDL}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"OPTIONS ('partitionOverwriteMode' = 'dynamic') "
-        f"PARTITIONED BY ({'stream_id, batch_id' if by_batch else 'stream_id'}) LOCATION {_sql_string(location)}"
+        f"PARTITIONED BY ({partitions}) LOCATION {_sql_string(location)}"
     )
     try:
         spark.catalog.recoverPartitions(table)
@@ -109,43 +116,56 @@ def append_history(detections: DataFrame, table: str, stream_id: str, batch_id:
         spark.catalog.dropTempView(view)
 
 
+def _partitions(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_range", F.expr(f"batch_id div {BATCHES_PER_FOLDER}"))
+
+
+def _insert(rows: DataFrame, table: str, how: str) -> None:
+    """Write history rows to the partitions they fall in; a partition larger than a task's share is split."""
+    spark = rows.sparkSession
+    view = f"history_rows_{uuid.uuid4().hex}"
+    partitions = _partitions(spark, table)
+    placed = _with_range(rows).select(*spark.table(table).columns).hint("rebalance", *partitions)
+    # Batches in order let readers skip the parts of a file that hold others.
+    placed.sortWithinPartitions(*dict.fromkeys([*partitions, "batch_id"])).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT {how} TABLE {table} PARTITION ({', '.join(partitions)}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def append_batches(detections: DataFrame, table: str, stream_id: str, batch: str = "batch_id") -> None:
-    """Store detections of many batches at once, replacing each ``(stream_id, batch)`` partition.
+    """Store detections of many batches at once, replacing each ``(stream_id, batch)`` slice.
 
     The set-based form of :func:`append_history`: one dynamic-partition
     ``INSERT OVERWRITE`` replaces exactly the batches present in
-    ``detections`` and leaves every other partition untouched. Rows are
-    clustered by batch first; a batch larger than a task's share is split.
+    ``detections``. Where batches share a partition, the others in it are
+    written again as they are; partitions without any of these batches are
+    untouched.
     """
     _check_name(table)
     if not _STREAM_ID.match(stream_id):
         raise ValueError(f"stream id must be plain text: {stream_id!r}")
     spark = detections.sparkSession
-    view = f"history_batches_{uuid.uuid4().hex}"
-    rows = history_rows(detections.withColumnRenamed(batch, "__batch"), "__batch")
-    rows.withColumnRenamed("__batch", "batch_id").hint("rebalance", "batch_id").createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (stream_id = {_sql_string(stream_id)}, batch_id) "
-            f"SELECT * FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    rows = history_rows(detections.withColumnRenamed(batch, "__batch"), "__batch").withColumnRenamed("__batch", "batch_id")
+    rows = rows.withColumn("stream_id", F.lit(stream_id))
+    if "batch_range" in _partitions(spark, table):
+        spark.catalog.refreshTable(table)
+        delivered = _with_range(rows.select("batch_id").distinct())
+        stored = spark.table(table).where(F.col("stream_id") == stream_id)
+        others = stored.join(delivered.select("batch_range").distinct(), "batch_range", "left_semi").join(
+            delivered.select("batch_id"), "batch_id", "left_anti")
+        rows = rows.unionByName(others.select(*rows.columns))
+    _insert(rows, table, "OVERWRITE")
 
 
 def import_history(history: DataFrame, table: str) -> None:
     """Append stored history rows (all ten columns) to the table as they are, repeats kept."""
-    _check_name(table)
-    spark = history.sparkSession
-    view = f"history_import_{uuid.uuid4().hex}"
-    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    rows = history.select(*spark.table(table).columns).hint("rebalance", *partitions)
-    # Batches in order let readers skip the parts of a file that hold others.
-    rows.sortWithinPartitions("stream_id", "batch_id").createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT INTO {table} PARTITION ({', '.join(partitions)}) SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    _insert(history, _check_name(table), "INTO")
 
 
 def scan_history(spark: SparkSession, table: str) -> DataFrame:

@@ -112,3 +112,29 @@ def test_repaired_history_has_no_folder_for_each_batch(spark):
     repaired = plans.repair_history(spark, tables)
     assert Counter(map(tuple, repaired.collect())) == Counter(map(tuple, stored.collect()))
     assert {path.rsplit("/", 2)[1] for path in repaired.inputFiles()} == {"stream_id=s0", "stream_id=s1"}
+
+
+def test_batches_that_share_a_folder_are_replaced_one_by_one(spark):
+    folder = scratch() + "/history"
+    table = history.create_history(spark, f"triage.h_{uuid.uuid4().hex[:10]}", folder, by_batch=False)
+    many = history.BATCHES_PER_FOLDER
+
+    def batches(alarm, *numbers):
+        return spark.createDataFrame([(13.8, 109.0, 1.0, 1.0, None, "Buried", alarm, "x", n) for n in numbers],
+                                     DETECTIONS + ", batch_id bigint")
+
+    history.append_batches(batches("old", 1, 1, 2, many, many + 1), table, "a")
+    history.append_batches(batches("old", 1, 2), table, "b")
+    untouched = {path for path in spark.table(table).inputFiles() if "stream_id=b" in path or "batch_range=1" in path}
+    for _delivery in range(2):
+        history.append_batches(batches("new", 1, 3), table, "a")
+    rows = Counter(map(tuple, spark.table(table).select("stream_id", "batch_id", "alarm").collect()))
+    assert rows == Counter([("a", 1, "new"), ("a", 2, "old"), ("a", 3, "new"), ("a", many, "old"), ("a", many + 1, "old"),
+                            ("b", 1, "old"), ("b", 2, "old")])
+    assert len(untouched) == 2 and untouched < set(spark.table(table).inputFiles())
+
+
+def test_appending_makes_no_folder_for_each_batch(spark, small_tables):
+    appended = plans.append_history(spark, small_tables)
+    batches = appended.select("stream_id", "batch_id").distinct().count()
+    assert len({path.rsplit("/", 1)[0] for path in appended.inputFiles()}) < batches / 10
