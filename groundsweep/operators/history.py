@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsweep.functions.rules import HIGH_ALARM, INSUFFICIENT_DATA, LOW_ALARM, MODERATE_ALARM
-from groundsweep.schema import DETECTION_COLUMNS
+from groundsweep.schema import DETECTION_COLUMNS, HISTORY_SCHEMA
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 _STREAM_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
@@ -124,14 +124,18 @@ def _with_range(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_range", F.expr(f"batch_id div {BATCHES_PER_FOLDER}"))
 
 
+def _placed(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    """Rows of a partition together; one larger than a task's share is split."""
+    # Batches in order let readers skip the parts of a file that hold others.
+    return rows.hint("rebalance", *partitions).sortWithinPartitions(*dict.fromkeys([*partitions, "batch_id"]))
+
+
 def _insert(rows: DataFrame, table: str, how: str) -> None:
-    """Write history rows to the partitions they fall in; a partition larger than a task's share is split."""
+    """Write history rows to the partitions they fall in."""
     spark = rows.sparkSession
     view = f"history_rows_{uuid.uuid4().hex}"
     partitions = _partitions(spark, table)
-    placed = _with_range(rows).select(*spark.table(table).columns).hint("rebalance", *partitions)
-    # Batches in order let readers skip the parts of a file that hold others.
-    placed.sortWithinPartitions(*dict.fromkeys([*partitions, "batch_id"])).createOrReplaceTempView(view)
+    _placed(_with_range(rows).select(*spark.table(table).columns), partitions).createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT {how} TABLE {table} PARTITION ({', '.join(partitions)}) SELECT * FROM {view}")
     finally:
@@ -195,26 +199,24 @@ def history_alarm_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def compact_history(spark: SparkSession, table: str, new_location: str) -> str:
+def compact_history(spark: SparkSession, table: str, new_location: str, by_batch: bool = True) -> str:
     """Rewrite the table into ``new_location`` with few files per partition, then switch to it.
 
-    Rows are shuffled by partition key so each ``(stream_id, batch_id)``
-    partition, which holds one micro-batch, is written as one file, or as
-    several where it is larger than a task's share. The table is then re-registered over the new folder. The old
-    files are left in place for the operator's retention policy; readers
-    that already planned against them are not disturbed.
+    Rows are shuffled by partition key so each partition is written as one
+    file, or as several where it is larger than a task's share. Without
+    ``by_batch`` the files of many small batches become one, as
+    :func:`create_history` describes. The table is then re-registered over the
+    new folder. The old files are left in place for the operator's retention
+    policy; readers that already planned against them are not disturbed.
     """
     _check_name(table)
     spark.catalog.refreshTable(table)
-    rows = spark.table(table)
-    (
-        rows.hint("rebalance", "stream_id", "batch_id")
-        .write.mode("errorifexists")
-        .partitionBy("stream_id", "batch_id")
-        .parquet(new_location)
-    )
+    partitions = ["stream_id", "batch_id"] if by_batch else ["batch_range", "stream_id"]
+    columns = dict.fromkeys([*HISTORY_SCHEMA.fieldNames(), *partitions])
+    _placed(_with_range(spark.table(table)).select(*columns), partitions).write.mode("errorifexists").partitionBy(
+        *partitions).parquet(new_location)
     spark.sql(f"DROP TABLE {table}")
-    return create_history(spark, table, new_location)
+    return create_history(spark, table, new_location, by_batch)
 
 
 def files_per_partition(spark: SparkSession, table: str) -> dict[str, int]:

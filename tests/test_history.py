@@ -138,3 +138,21 @@ def test_appending_makes_no_folder_for_each_batch(spark, small_tables):
     appended = plans.append_history(spark, small_tables)
     batches = appended.select("stream_id", "batch_id").distinct().count()
     assert len({path.rsplit("/", 1)[0] for path in appended.inputFiles()}) < batches / 10
+
+
+def test_compaction_joins_the_files_of_small_batches(spark):
+    base = scratch()
+    table = _table(spark, base + "/v0")
+    rows = [(13.8, 109.0, 1.0, 1.0, None, "Buried", "Low Alarm", "More data needed", f"s{i % 2}", i) for i in range(40)]
+    history.import_history(spark.createDataFrame(rows, HISTORY_SCHEMA), table)
+    assert len(spark.table(table).inputFiles()) == 40
+    history.compact_history(spark, table, base + "/v1", by_batch=False)
+    assert len(spark.table(table).inputFiles()) == 2
+    kept = spark.table(table).select(*HISTORY_SCHEMA.fieldNames())
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, spark.createDataFrame(rows, HISTORY_SCHEMA).collect()))
+
+
+def test_the_compaction_job_makes_no_folder_for_each_batch(spark, small_tables):
+    compacted = plans.compact_history(spark, small_tables)
+    batches = compacted.select("stream_id", "batch_id").distinct().count()
+    assert len(compacted.inputFiles()) < batches / 10
