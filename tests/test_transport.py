@@ -335,6 +335,29 @@ def test_quarantine_law(spark, medium_tables):
     assert readings.count() + mismatched == items.count()
 
 
+def test_each_document_is_parsed_once(spark, capsys):
+    records = _records(spark, [("t", 0, 0, b'[{"cover": "Grass"}, 5]')])
+    transport.parse_readings(records).explain()
+    assert capsys.readouterr().out.lower().count("parsejson") == 1
+
+
+def test_fields_beside_the_known_ones_hide_no_wrong_type(spark):
+    # Made up: names that look like types, unknown fields and fields of a wrong type.
+    elements = [
+        {"cover": "Grass", "payload": {"data": {"metal": 1, "depth": 1.5}, "format": None}, "soil": None},
+        {"cover: STRING, guid": {"a": 1}, "cover": "Sand"},
+        {"cover: STRING": 1, "cover": ["Sand"]},
+        {"extra": [1], "soil": {"type": "Clay", "more": {}}},
+        {"extra": [1], "soil": {"type": {}}},
+        {"payload": {"data": {"metal": 1.5}}},
+        {},
+    ]
+    records = _records(spark, [("t", 0, 0, json.dumps(elements).encode())])
+    readings, rejects = transport.parse_records(records)
+    assert sorted(r.position for r in readings.collect()) == [0, 1, 3, 6]
+    assert sorted(r.position for r in rejects.collect()) == [2, 4, 5]
+
+
 def test_infer_schema_of_odd_records(spark):
     rows = [("m", 0, i, text.encode("utf-8")) for i, text in enumerate(ODD_RECORDS)]
     got = {r.path: r.data_type for r in schema_inference.infer_schema(_records(spark, rows)).collect()}
