@@ -7,29 +7,33 @@ null being ``und``. A phrase of 2 to ``LONGEST`` words that occurs at least
 all words, over the product of how often its two parts occur. A phrase that
 never occurs outside a longer one is left out.
 
-Phrases are counted with FM-indexes: each task builds them over the word ids of
-its share of the texts and lists all phrases with their counts by extending
-intervals word by word; the counts are then summed over all shares. A phrase can
-only be frequent if its parts are, so the passes before that count words and, by
-hash, pairs of frequent words and triples of frequent pairs, and only runs of
-frequent ones are indexed. Which they are reaches the tasks as bit tables of
-bounded size. These may let rare ones through, which costs work and changes no
-result.
+A phrase can only be frequent if its parts are, so words are counted first, then
+pairs of frequent words, then triples of frequent pairs. Longer phrases are
+counted with FM-indexes over runs of frequent triples: each task builds them over
+the word ids of its share of the texts and lists all phrases with their counts by
+extending intervals word by word. Which words, pairs and triples are frequent
+reaches the tasks as bit tables of bounded size. These may let rare ones through,
+which costs work and changes no result.
+
+Until then a phrase is the keys of its words. Only frequent phrases are spelled
+out, each once, however many tasks found it.
 
 Null and empty texts hold no words. Repeated rows count each time. A task holds
-about ``SHARE`` words at once, or the words of one text if that is longer.
+about ``SHARE`` words at once, or the words of one text if that is longer, and
+the counts of about as many phrases.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundsweep.llm import textarrays as ta
@@ -43,6 +47,8 @@ TOP = 2000
 SHARE = 500_000
 #: Parts in which a language's phrases are ranked before they are ranked together.
 RANKED_APART = 64
+#: How far the keys of later words are shifted in the key of a sequence, so that its leading bits depend on all of them.
+SHIFT = 20
 
 BETWEEN_PIECES = np.zeros(256, bool)
 BETWEEN_PIECES[list(b".,;:!?\n\v\f\r")] = True
@@ -92,13 +98,25 @@ def _spellings(part: ta.Slice, words: Words) -> pa.Array:
     return pc.ascii_lower(whole.take(pa.array(np.arange(0, len(bounds), 2)))).cast(pa.string())
 
 
-def _sequence_keys(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``size`` joined words end, and a key of each such sequence."""
+def _sequence_ends(words: Words, size: int) -> np.ndarray:
+    """Where ``size`` joined words end."""
     whole = words.joined.copy()
     for k in range(1, size - 1):
         whole[k:] &= words.joined[:-k]
-    last = np.flatnonzero(whole)
-    return last, ta.combine(words.key, list(range(size)), last - size + 1)
+    return np.flatnonzero(whole)
+
+
+def _may_be_frequent(words: Words, last: np.ndarray, size: int, frequent: BitTable) -> np.ndarray:
+    """Whether the sequences of ``size`` words that end there may be in the table."""
+    key = words.key[last - size + 1]
+    for k in range(1, size):
+        key = key ^ (words.key[last - size + 1 + k] << np.uint64(SHIFT * k))
+    return frequent.may_hold(key)
+
+
+def _sequence_key(size: int) -> Column:
+    """The key by which a table of frequent sequences knows the columns of one."""
+    return reduce(Column.bitwiseXOR, [F.shiftleft(column, SHIFT * k) for k, column in enumerate(_columns(size))])
 
 
 def _with_neighbour(words: Words) -> Words:
@@ -116,13 +134,13 @@ def in_frequent_runs(words: Words, frequent: list[BitTable]) -> Words:
     joined[1:] &= keep[1:] & keep[:-1]
     words = words._replace(joined=joined)
     if len(frequent) > 1:
-        last, key = _sequence_keys(words, 2)
-        joined[last[~frequent[1].may_hold(key)]] = False
+        last = _sequence_ends(words, 2)
+        joined[last[~_may_be_frequent(words, last, 2, frequent[1])]] = False
     words = _with_neighbour(words)
     if len(frequent) > 2:
-        last, key = _sequence_keys(words, 3)
+        last = _sequence_ends(words, 3)
         copies = np.ones(len(words.key), np.int64)
-        copies[last[~frequent[2].may_hold(key)] - 1] = 2
+        copies[last[~_may_be_frequent(words, last, 3, frequent[2])] - 1] = 2
         again = np.cumsum(copies)[copies == 2] - 1
         words = words.where(np.repeat(np.arange(len(copies)), copies))
         words.joined[again] = False
@@ -193,21 +211,16 @@ class PhraseIndex:
         return grown[real], self.extended[found[real]], sizes[real]
 
 
-def _listed(held: list[tuple[Words, pa.Array, list[str]]], longest: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of the words held, by an index over all of them."""
-    key = np.concatenate([words.key for words, _, _ in held])
-    if not len(key):
-        return
-    joined = np.concatenate([words.joined for words, _, _ in held])
-    _, seen, ids = np.unique(key, return_index=True, return_inverse=True)
-    spelled = pa.concat_arrays([texts for _, texts, _ in held]).take(pa.array(seen))
-    langs = pa.concat_arrays([pa.array(langs, pa.string()).take(pa.array(words.text)) for words, _, langs in held]).take(pa.array(seen))
+def _listed(held: list[Words], longest: int) -> Iterator[pa.Table]:
+    """Count the phrases of more than three of the words held, by an index over all of them."""
+    key = np.concatenate([words.key for words in held])
+    joined = np.concatenate([words.joined for words in held])
+    known, ids = np.unique(key, return_inverse=True)
     text = np.zeros(len(key) + np.count_nonzero(~joined) + 1, np.int64)
     text[np.arange(len(key)) + np.cumsum(~joined)] = ids + 1
-    for length, at, size in PhraseIndex(text, longest).phrases(2):
-        words = [text[at + k] - 1 for k in range(length)]
-        phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(w)) for w in words], " ")
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(words[0])), phrase, pa.array(size)], ["lang", "phrase", "n"])
+    for length, at, size in PhraseIndex(text, longest).phrases(4):
+        words = [pa.array(known[text[at + k] - 1].view(np.int64)) for k in range(length)]
+        yield pa.table([*words, *[pa.nulls(len(at), pa.int64())] * (longest - length), pa.array(size)], [*_columns(longest), "n"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[ta.Slice, list[str], Words]]:
@@ -234,33 +247,69 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
 
 
+def _columns(size: int) -> list[str]:
+    """Names of the columns that hold the keys of a phrase's words."""
+    return [f"word_{k}" for k in range(size)]
+
+
+def _summed(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], size: int) -> DataFrame:
+    """``n`` of every phrase that tasks list, with the keys of its words."""
+    listed = docs.mapInArrow(run, ", ".join(f"{column} long" for column in [*_columns(size), "n"]))
+    return listed.groupBy(*_columns(size)).agg(F.sum("n").alias("n"))
+
+
 def _sequence_counts(docs: DataFrame, size: int, frequent: list[BitTable]) -> DataFrame:
-    """``key`` and ``n`` of every sequence of two or three words whose parts may be frequent."""
+    """Count every sequence of two or three words whose parts may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words in _slices(batches):
-            key, counts = np.unique(_sequence_keys(in_frequent_runs(words, frequent), size)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(counts)], ["key", "n"])
+            words = in_frequent_runs(words, frequent)
+            last = _sequence_ends(words, size)
+            _, seen, counts = np.unique(ta.combine(words.key, list(range(size)), last - size + 1), return_index=True, return_counts=True)
+            first = last[seen] - size + 1
+            yield pa.RecordBatch.from_arrays([*[pa.array(words.key[first + k].view(np.int64)) for k in range(size)], pa.array(counts)],
+                                             [*_columns(size), "n"])
+
+    return _summed(docs, run, size)
+
+
+def listed_phrases(parts: Iterator[Words], longest: int, share: int) -> Iterator[pa.Table]:
+    """Counts of phrases of four words or more, summed over shares as long as no more than ``share`` phrases are known."""
+    held, size, found = [], 0, []
+
+    def summed() -> pa.Table:
+        table = pa.concat_tables([*found, *_listed(held, longest)])
+        return table.group_by(_columns(longest)).aggregate([("n", "sum")]).rename_columns([*_columns(longest), "n"])
 
-    return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    for words in parts:
+        held.append(words)
+        size += len(words.key)
+        if size > share:
+            found = [summed()]
+            held, size = [], 0
+            if found[0].num_rows > share:
+                yield found.pop()
+    if size:
+        found = [summed()]
+    yield from found
 
 
 def _phrase_counts(docs: DataFrame, longest: int, frequent: list[BitTable], share: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of the phrases of two words or more in frequent runs."""
+    """Count the phrases of four words or more in frequent runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for part, langs, words in _slices(batches):
-            words = in_frequent_runs(words, frequent)
-            held.append((words, _spellings(part, words), langs))
-            size += len(words.key)
-            if size >= share:
-                yield from _listed(held, longest)
-                held, size = [], 0
-        if held:
-            yield from _listed(held, longest)
+        for table in listed_phrases((in_frequent_runs(words, frequent) for _, _, words in _slices(batches)), longest, share):
+            yield from table.to_batches()
+
+    return _summed(docs, run, longest)
+
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of phrases that are given as arrays of word keys."""
+    placed = phrases.select("words", "n", F.posexplode("words").alias("at", "key")).join(words.select("key", "lang", "phrase"), "key")
+    in_order = F.array_sort(F.collect_list(F.struct("at", "phrase")))
+    return placed.groupBy("words", "n").agg(F.first("lang").alias("lang"), F.array_join(in_order["phrase"], " ").alias("phrase")).select(
+        "lang", "phrase", "n")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST,
@@ -269,10 +318,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     words = stored(_word_counts(docs), "collocations")
     often = words.where(F.col("n") >= least)
-    frequent = [BitTable(often)]
+    frequent, counted = [BitTable(often)], []
     for size in (2, 3):
-        frequent.append(BitTable(stored(_sequence_counts(docs, size, frequent).where(F.col("n") >= least), "collocations")))
-    longer = _phrase_counts(docs, longest, frequent, share).where(F.col("n") >= least)
+        counted.append(stored(_sequence_counts(docs, size, frequent).where(F.col("n") >= least), "collocations"))
+        frequent.append(BitTable(counted[-1].select(_sequence_key(size).alias("key"))))
+    if longest > 3:
+        counted.append(_phrase_counts(docs, longest, frequent, share).where(F.col("n") >= least))
+    phrases = [some.select(F.array_compact(F.array(*some.columns[:-1])).alias("words"), "n") for some in counted]
+    longer = _spelled(reduce(DataFrame.union, phrases).where(F.size("words") <= longest), often)
     found = often.drop("key").union(longer).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n")
     return stored(found, "collocations"), words.groupBy("lang").agg(F.sum("n").alias("words"))
 

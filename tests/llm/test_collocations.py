@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from groundsweep.llm import collocations
+from groundsweep.llm import textarrays as ta
 
 
 def plainly(rows, least, top):
@@ -47,7 +49,7 @@ def made_up_rows():
     return rows + [("en", None), ("de", ""), ("en", "the the the the the the the"), ("fr", ".,;")]
 
 
-@pytest.mark.parametrize("share,top", [(500_000, 2000), (0, 7)])
+@pytest.mark.parametrize("share,top", [(500_000, 2000), (0, 7), (200, 2000)])
 def test_phrases_equal_plain_counting(spark, share, top):
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "own", k) for k, r in enumerate(rows)], "lang string, text string, phrase string, n long")
@@ -68,6 +70,13 @@ def test_an_index_counts_every_phrase():
     assert found == expected
 
 
+def test_a_phrase_in_many_shares_is_listed_once():
+    part = next(ta.slices(pa.array(["a b c d e f, g h", "b c d e"])))
+    words = collocations.words_of(part, ["en", "en"])
+    tables = list(collocations.listed_phrases(iter([words] * 50), 5, share=30))
+    assert sorted(n for table in tables for n in table["n"].to_pylist()) == [50, 50, 50, 50, 100]
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     value = spark.sql("SELECT CAST(4000000000001 AS DECIMAL(19,0)) * 1000 * CAST(90000000000007 AS DECIMAL(19,0)) "
                       "div (CAST(4000000000003 AS DECIMAL(19,0)) * CAST(5000000000009 AS DECIMAL(19,0))) AS v").first().v
