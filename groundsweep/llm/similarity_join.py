@@ -177,22 +177,20 @@ def _met_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFra
     """Sets (``a``) and other groups (``home``) with a common list in which they may be similar."""
     placed = lists.join(groups, "node", "left").withColumn("home", F.coalesce("component", "node")).drop("component", "lead")
     blocks = placed.withColumn("size", F.floor(F.log("n_shingles") * 10)).groupBy("token", "home", "size").agg(
-        F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("place").alias("place"))
+        F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("place").alias("place"),
+        F.min("node").alias("node"))
     # Sets outside the largest group of a list look for the others in it; that is enough to meet each pair of groups.
     mixed = blocks.groupBy("token", "home").agg(F.sum("n").alias("n")).groupBy("token").agg(
         F.max_by("home", F.struct("n", "home")).alias("main"), F.count(F.lit(1)).alias("homes")).where("homes > 1").drop("homes")
-    odd = placed.join(mixed, "token").where("home <> main").alias("a")
-    blocks = blocks.join(mixed.select("token"), "token", "left_semi").alias("b")
+    odd = placed.join(mixed, "token").where("home <> main").join(sets.select("node", "parities"), "node").alias("a")
+    # Sets that share only a common passage meet in many lists. The parities of blocks of one set rule them out within the join.
+    single = sets.select("node", "n_shingles", "parities", F.lit(1).cast("long").alias("n"))
+    blocks = blocks.join(mixed.select("token"), "token", "left_semi").join(single, ["node", "n"], "left").alias("b")
     near = F.expr(f"100 * a.n_shingles >= {SIMILAR_PERCENT} * b.least AND 100 * b.most >= {SIMILAR_PERCENT} * a.n_shingles AND "
                   f"least(a.n_shingles - a.place, b.most - b.place) >= {_least_overlap('a.n_shingles', 'b.least')}")
-    met = odd.join(blocks, (F.col("a.token") == F.col("b.token")) & (F.col("a.home") != F.col("b.home")) & near).select(
+    near = near & (F.col("b.parities").isNull() | _alike("a", "b"))
+    return odd.join(blocks, (F.col("a.token") == F.col("b.token")) & (F.col("a.home") != F.col("b.home")) & near).select(
         F.col("a.node").alias("a"), F.col("b.home").alias("home")).distinct()
-    # A group of one set can be ruled out by its parities.
-    light = sets.select("node", "n_shingles", "parities")
-    single = met.join(groups.select(F.col("component").alias("home")).distinct(), "home", "left_anti")
-    apart = single.join(light.alias("x"), F.col("a") == F.col("x.node")).join(light.alias("y"), F.col("home") == F.col("y.node")).where(
-        ~_alike("x", "y")).select("a", "home")
-    return met.join(apart, ["a", "home"], "left_anti")
 
 
 def derived_links(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:

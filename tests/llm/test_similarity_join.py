@@ -62,6 +62,23 @@ def test_groups_equal_brute_force(spark, seed):
     assert len(got) == len(texts) and set(got) == plainly(texts)
 
 
+def test_sets_with_only_a_common_passage_are_ruled_out_within_the_join(spark, monkeypatch):
+    pick = random.Random(3)
+    passage = words(pick, 30)
+    texts = [" ".join(words(pick, 40) + passage) for _ in range(40)] + [" ".join(passage)] * 2 + [None, ""]
+    plans, met_groups = [], similarity_join._met_groups
+
+    def watched(*args):
+        met = met_groups(*args)
+        plans.append(met._jdf.queryExecution().optimizedPlan().toString())
+        return met
+
+    monkeypatch.setattr(similarity_join, "_met_groups", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in similarity_join.similar_groups(docs).collect()} == plainly(texts)
+    assert len([line for line in plans[0].splitlines() if "Join Inner" in line and "token" in line and "bit_count" in line]) == 1
+
+
 def test_derived_overlaps_equal_direct_ones():
     pick = np.random.default_rng(4)
     base = pick.choice(10_000, 200, replace=False)
